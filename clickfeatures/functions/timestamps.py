@@ -24,8 +24,6 @@ ISO_TIME_PATTERN = (
     r"\A *(\d{4}-\d{2}-\d{2})"
     r"(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)? *\z"
 )
-_HAS_TIME = r"\d{4}-\d{2}-\d{2}[ T]"
-_HAS_ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)\z"
 # Only ASCII digits, at least one: an epoch time in nanoseconds.
 DIGITS_PATTERN = r"\A[0-9]+\z"
 
@@ -46,10 +44,18 @@ def _epoch_nanos_to_ts(text: Column) -> Column:
 
 
 def _iso_text_to_ts(text: Column) -> Column:
+    """ISO text (already matched by ``ISO_TIME_PATTERN``) -> timestamp.
+
+    Text without a zone gets ``Z`` appended, a bare date ``T00:00:00Z``, so
+    the cast never depends on the session time zone.  Past the ten date
+    characters a zone is the only place a ``+``, ``-`` or ``Z`` can occur.
+    """
     trimmed = F.trim(text)
+    clock = F.substring(trimmed, 11, 64)
+    has_zone = (F.instr(clock, "+") > 0) | (F.instr(clock, "-") > 0) | clock.endswith("Z")
     with_zone = (
-        F.when(~trimmed.rlike(_HAS_TIME), F.concat(trimmed, F.lit("T00:00:00Z")))
-        .when(~trimmed.rlike(_HAS_ZONE), F.concat(trimmed, F.lit("Z")))
+        F.when(F.length(trimmed) == 10, F.concat(trimmed, F.lit("T00:00:00Z")))
+        .when(~has_zone, F.concat(trimmed, F.lit("Z")))
         .otherwise(trimmed)
     )
     return with_zone.try_cast("timestamp")

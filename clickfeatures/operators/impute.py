@@ -20,39 +20,65 @@ from clickfeatures.operators.skew import hot_keys, null_safe_key
 def fill_with_group_min(
     df: DataFrame,
     value: str,
-    keys: Sequence[str | Column],
+    levels: Sequence[Sequence[str | Column]],
     out: str | None = None,
+    level_outputs: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Fill NULL ``value`` with the smallest non-NULL value of its key group.
-
-    NULL is an ordinary key value here: all rows with a NULL key form one
-    group.  The group minima come from a map-side-combined aggregate, and only
-    the rows that lack a value are shuffled to meet them, so a hot key costs
-    one partial aggregate row per task rather than one sorted window.  The
-    result is written to ``out`` (default: ``value`` itself).
+    """Fill NULL ``value`` with the smallest value of its group, level by level.
+
+    ``levels`` lists key sets tried in order: a row still NULL after level 1
+    takes the minimum of its level-2 group, where that minimum also counts
+    the values filled at level 1, and so on.  NULL is an ordinary key value:
+    all rows with a NULL key form one group.
+
+    The group minima come from map-side-combined aggregates, and only rows
+    that still lack a value are shuffled to meet them, so a hot key costs one
+    partial aggregate row per task rather than one sorted window.  The result
+    goes to ``out`` (default: ``value``); ``level_outputs`` optionally names
+    a column per level holding the value after that level.
     """
     out = out or value
-    key_cols = {f"_gk{i}": (F.col(k) if isinstance(k, str) else k) for i, k in enumerate(keys)}
-    tagged = df.withColumns(key_cols)
-    present = F.col(value).isNotNull()
-    minima = (
-        tagged.where(present)
-        .groupBy(*key_cols)
-        .agg(F.min(value).alias("_fill"))
-        .withColumnsRenamed({k: f"_m{k}" for k in key_cols})
-    )
-    cond = None
-    for k in key_cols:
-        c = F.col(k).eqNullSafe(F.col(f"_m{k}"))
-        cond = c if cond is None else cond & c
-    have = tagged.where(present).withColumn(out, F.col(value))
-    missing = (
-        tagged.where(~present)
-        .join(minima, cond, "left")
-        .withColumn(out, F.col("_fill"))
-        .drop("_fill", *[f"_m{k}" for k in key_cols])
-    )
-    return have.unionByName(missing).drop(*key_cols)
+    all_keys: dict[str, Column] = {}
+    level_names: list[list[str]] = []
+    for li, keys in enumerate(levels):
+        names = []
+        for ki, k in enumerate(keys):
+            name = f"_g{li}_{ki}"
+            all_keys[name] = F.col(k) if isinstance(k, str) else k
+            names.append(name)
+        level_names.append(names)
+    tagged = df.withColumns(all_keys)
+    present = tagged.where(F.col(value).isNotNull()).withColumn("_v", F.col(value))
+    pending = tagged.where(F.col(value).isNull())
+    done = [present]
+    # Rows with a value so far, as (level keys..., value) for the next minima.
+    donors = present
+    for li, names in enumerate(level_names):
+        minima = (
+            donors.groupBy(*names)
+            .agg(F.min("_v").alias("_fill"))
+            .withColumnsRenamed({n: f"_m{n}" for n in names})
+        )
+        cond = None
+        for n in names:
+            c = F.col(n).eqNullSafe(F.col(f"_m{n}"))
+            cond = c if cond is None else cond & c
+        joined = pending.join(minima, cond, "left").withColumn("_v", F.col("_fill")).drop(
+            "_fill", *[f"_m{n}" for n in names]
+        )
+        if level_outputs:
+            joined = joined.withColumn(level_outputs[li], F.col("_v"))
+        filled = joined.where(F.col("_v").isNotNull())
+        done.append(filled)
+        donors = present.unionByName(filled, allowMissingColumns=True) if li + 1 < len(level_names) else None
+        pending = joined.where(F.col("_v").isNull()).drop("_v")
+    done.append(pending.withColumn("_v", F.lit(None).cast(df.schema[value].dataType)))
+    result = done[0]
+    if level_outputs:
+        result = result.withColumns({o: F.col(value) for o in level_outputs})
+    for part in done[1:]:
+        result = result.unionByName(part, allowMissingColumns=True)
+    return result.withColumn(out, F.col("_v")).drop("_v", *all_keys)
 
 
 def fill_from_previous(

@@ -27,7 +27,8 @@ from clickfeatures.config import RunConfig
 from clickfeatures.functions import fold_case_expr, parse_visit_time
 from clickfeatures.operators.impute import fill_from_previous, fill_with_group_min, fill_with_group_mode
 from clickfeatures.operators.normalize import filter_date_range
-from clickfeatures.operators.skew import collapse_copies, expand_weighted
+from clickfeatures.operators.skew import collapse_copies, expand_weighted, spread_scan
+from clickfeatures.session import materialize
 from clickfeatures.schema import (
     ACTIVITY,
     ACTIVITY_FILLED,
@@ -57,22 +58,30 @@ PRODUCT_PREV = "_product_previous"
 
 
 def impute_visit_time(logs: DataFrame, keep_scratch: bool = False) -> DataFrame:
-    """Raw log -> nine columns plus ``visit_ts``, missing times filled.
+    """Log rows -> plus ``visit_ts``, missing times filled.
 
-    ``ProductID`` keeps its raw spelling; the client-product group compares it
-    lower-cased.  No date filter is applied.
+    A missing time takes the earliest time of the same (client, lower-cased
+    product), else the earliest time of the same user id, counting times just
+    filled.  No date filter is applied, so a filled time may lie outside any
+    reporting range.  Works on row-level and on weighted frames alike.
     """
-    df = logs.select(*LOG_COLUMNS).withColumn(TS_PARSED, parse_visit_time(VISIT_TEXT))
-    df = fill_with_group_min(df, TS_PARSED, [F.col(CLIENT), fold_case_expr(PRODUCT)], out=TS_AFTER_CLIENT)
-    df = fill_with_group_min(df, TS_AFTER_CLIENT, [F.col(USER)], out=VISIT_TS)
+    df = spread_scan(logs).withColumn(TS_PARSED, parse_visit_time(VISIT_TEXT))
+    levels = [[F.col(CLIENT), fold_case_expr(PRODUCT)], [F.col(USER)]]
+    df = fill_with_group_min(
+        df, TS_PARSED, levels, out=VISIT_TS, level_outputs=[TS_AFTER_CLIENT, "_ts_user"] if keep_scratch else None
+    )
     if keep_scratch:
-        return df
-    return df.drop(TS_PARSED, TS_AFTER_CLIENT)
+        return df.drop("_ts_user")
+    return df.drop(TS_PARSED)
 
 
 def in_range_weighted(logs: DataFrame, config: RunConfig, keep_scratch: bool = False) -> DataFrame:
-    """Time-imputed, in-range rows, product lower-cased, copies merged."""
-    df = impute_visit_time(logs, keep_scratch).withColumn(PRODUCT, fold_case_expr(PRODUCT))
+    """Time-imputed, in-range rows, product lower-cased, copies merged.
+
+    Copies are merged after the range filter, so the one full shuffle of this
+    step carries only rows that survive it.
+    """
+    df = impute_visit_time(logs.select(*LOG_COLUMNS), keep_scratch).withColumn(PRODUCT, fold_case_expr(PRODUCT))
     return collapse_copies(filter_date_range(df, config), COPIES)
 
 
@@ -81,13 +90,27 @@ def fill_previous_values(df: DataFrame, config: RunConfig, targets: dict[str, st
     return fill_from_previous(df, targets, CLIENT, CLIENT_EVENT_ORDER, COPIES, config.skew)
 
 
-def clean_logs_weighted(logs: DataFrame, config: RunConfig, keep_scratch: bool = False) -> DataFrame:
-    """The cleaned log in weighted form: ``CLEAN_COLUMNS`` plus ``copies``."""
+def clean_logs_weighted(
+    logs: DataFrame,
+    config: RunConfig,
+    keep_scratch: bool = False,
+    checkpoint: bool = True,
+) -> DataFrame:
+    """The cleaned log in weighted form: ``CLEAN_COLUMNS`` plus ``copies``.
+
+    With ``checkpoint`` the in-range rows and the previous-row fill are each
+    stored once in the shared checkpoint folder: every later step reads them
+    several times, and a lost executor then restarts from there.
+    """
     df = in_range_weighted(logs, config, keep_scratch)
+    if checkpoint:
+        df = materialize(df, "in-range-log")
     df = fill_previous_values(df, config, {ACTIVITY: ACTIVITY_FILLED, PRODUCT: PRODUCT_FILLED})
     if keep_scratch:
         df = df.withColumns({ACTIVITY_PREV: F.col(ACTIVITY_FILLED), PRODUCT_PREV: F.col(PRODUCT_FILLED)})
     df = df.withColumns({ACTIVITY_FILLED: fold_case_expr(ACTIVITY_FILLED), OS: fold_case_expr(OS)})
+    if checkpoint:
+        df = materialize(df, "previous-filled-log")
     df = fill_with_group_mode(df, [ACTIVITY_FILLED, PRODUCT_FILLED], USER, COPIES)
     if keep_scratch:
         return df

@@ -34,8 +34,8 @@ from clickfeatures.sources.tables import read_users, read_visitor_logs
 DEFAULT = RunConfig()
 
 
-def _rows(weighted: DataFrame, config: RunConfig = DEFAULT) -> DataFrame:
-    return expand_weighted(weighted, COPIES, config.skew.expand_chunk).select(*CLEAN_COLUMNS)
+def _rows(weighted: DataFrame, config: RunConfig = DEFAULT, columns: list[str] = CLEAN_COLUMNS) -> DataFrame:
+    return expand_weighted(weighted.select(*columns, COPIES), COPIES, config.skew.expand_chunk).select(*columns)
 
 
 def normalize_visit_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
 def fill_time_by_client_product(spark: SparkSession, folder: str) -> DataFrame:
     """Missing times filled from the earliest time of the same client and product."""
     df = norm.normalize_visit_time(read_visitor_logs(spark, folder))
-    return fill_with_group_min(df, VISIT_TS, [F.col(CLIENT), fold_case_expr(PRODUCT)]).select(*LOG_COLUMNS, VISIT_TS)
+    return fill_with_group_min(df, VISIT_TS, [[F.col(CLIENT), fold_case_expr(PRODUCT)]]).select(*LOG_COLUMNS, VISIT_TS)
 
 
 def fill_time_by_user(spark: SparkSession, folder: str) -> DataFrame:
