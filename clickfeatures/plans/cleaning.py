@@ -76,12 +76,17 @@ def impute_visit_time(logs: DataFrame, keep_scratch: bool = False) -> DataFrame:
 
 
 def in_range_weighted(logs: DataFrame, config: RunConfig, keep_scratch: bool = False) -> DataFrame:
-    """Time-imputed, in-range rows, product lower-cased, copies merged.
+    """Time-imputed, in-range rows, product lower-cased, copies merged."""
+    return range_of_time_filled(impute_visit_time(logs.select(*LOG_COLUMNS), keep_scratch), config)
+
+
+def range_of_time_filled(time_filled: DataFrame, config: RunConfig) -> DataFrame:
+    """In-range rows of a time-imputed log, product lower-cased, copies merged.
 
     Copies are merged after the range filter, so the one full shuffle of this
     step carries only rows that survive it.
     """
-    df = impute_visit_time(logs.select(*LOG_COLUMNS), keep_scratch).withColumn(PRODUCT, fold_case_expr(PRODUCT))
+    df = time_filled.withColumn(PRODUCT, fold_case_expr(PRODUCT))
     return collapse_copies(filter_date_range(df, config), COPIES)
 
 
@@ -96,13 +101,26 @@ def clean_logs_weighted(
     keep_scratch: bool = False,
     checkpoint: bool = True,
 ) -> DataFrame:
-    """The cleaned log in weighted form: ``CLEAN_COLUMNS`` plus ``copies``.
+    """The cleaned log in weighted form: ``CLEAN_COLUMNS`` plus ``copies``."""
+    time_filled = impute_visit_time(logs.select(*LOG_COLUMNS), keep_scratch)
+    return clean_time_filled(time_filled, config, keep_scratch, checkpoint)
+
+
+def clean_time_filled(
+    time_filled: DataFrame,
+    config: RunConfig,
+    keep_scratch: bool = False,
+    checkpoint: bool = True,
+) -> DataFrame:
+    """Steps 3 to 6 on a time-imputed log; weighted output.
 
-    With ``checkpoint`` the in-range rows and the previous-row fill are each
-    stored once in the shared checkpoint folder: every later step reads them
-    several times, and a lost executor then restarts from there.
+    The time imputation does not depend on the reporting range, so several
+    ranges can share one time-imputed log.  With ``checkpoint`` the in-range
+    rows and the previous-row fill are each stored once in the shared
+    checkpoint folder: every later step reads them several times, and a lost
+    executor then restarts from there instead of from the raw log.
     """
-    df = in_range_weighted(logs, config, keep_scratch)
+    df = range_of_time_filled(time_filled, config)
     if checkpoint:
         df = materialize(df, "in-range-log")
     df = fill_previous_values(df, config, {ACTIVITY: ACTIVITY_FILLED, PRODUCT: PRODUCT_FILLED})
