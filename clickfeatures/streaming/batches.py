@@ -1,0 +1,55 @@
+"""An append-only store of micro-batch outputs, safe to replay.
+
+Each micro-batch writes its rows to ``<root>/batch=<id>/attempt-<uuid>/``.
+A batch replayed after a restart writes a new attempt beside the old one;
+readers take exactly one complete attempt (``_SUCCESS`` present) per batch
+id, so a replay neither loses nor double counts rows, and nothing already
+written is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickfeatures.sources.store import _fs
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(
+        f"{root}/batch={batch_id:012d}/attempt-{uuid.uuid4().hex}"
+    )
+
+
+def complete_batches(spark: SparkSession, root: str) -> list[str]:
+    """One complete attempt folder per stored batch id."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    chosen = []
+    for batch in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+        if not batch.isDirectory() or not batch.getPath().getName().startswith("batch="):
+            continue
+        attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath()) if a.isDirectory())
+        for a in attempts:
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(a, "_SUCCESS")):
+                chosen.append(a)
+                break
+    return chosen
+
+
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All stored micro-batch rows (one attempt per batch), with ``batch_id``."""
+    paths = complete_batches(spark, root)
+    if not paths:
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    return spark.read.parquet(*paths)
+
+
+def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the highest batch id for every key (update-mode changelog)."""
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
