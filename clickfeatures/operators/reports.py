@@ -65,14 +65,12 @@ def top_products_by_views(clean: DataFrame, config: RunConfig, k: int = 100) ->
 
 
 def with_share(grouped: DataFrame, count_col: str, total: DataFrame, out: str) -> DataFrame:
-    """Add ``count_col`` divided by a one-row total, joined by broadcast."""
-    one = total.select(F.lit(1).alias("_one"), F.col("total").alias("_total"))
-    return (
-        grouped.withColumn("_one", F.lit(1))
-        .join(F.broadcast(one), "_one")
-        .withColumn(out, F.col(count_col) / F.col("_total"))
-        .drop("_one", "_total")
-    )
+    """Add ``count_col`` divided by the one value of ``total``.
+
+    The total is a scalar subquery: Spark computes it once and uses it as a
+    constant, with no join.
+    """
+    return grouped.withColumn(out, F.col(count_col) / total.select(F.col("total").cast("double")).scalar())
 
 
 def os_share(clean: DataFrame) -> DataFrame:

@@ -106,4 +106,6 @@ def fill_product_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_visitor_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The fully cleaned log of the default range, one row per kept row."""
-    return cleaning.clean_logs(read_visitor_logs(spark, folder), DEFAULT)
+    from clickfeatures.plans.feature_queries import cleaned_weighted
+
+    return _rows(cleaned_weighted(spark, folder, DEFAULT))

@@ -27,14 +27,24 @@ from clickfeatures.schema import (
     USER,
     VISIT_TS,
 )
+from clickfeatures.session import checkpoint_dir
+from clickfeatures.sources.store import input_fingerprint, stored_or_built
 from clickfeatures.sources.tables import read_users, read_visitor_logs
 
 DEFAULT = RunConfig()
 
 
 def cleaned_weighted(spark: SparkSession, folder: str, config: RunConfig = DEFAULT) -> DataFrame:
-    """The weighted cleaned log of ``folder``'s visitor log."""
-    return cleaning.clean_logs_weighted(read_visitor_logs(spark, folder), config)
+    """The weighted cleaned log of ``folder``'s visitor log, built once per input.
+
+    Reports share one stored copy per (input files, range) under the session's
+    shared checkpoint folder; a changed input or range gets its own copy.
+    """
+    logs = read_visitor_logs(spark, folder)
+    root = f"{checkpoint_dir(spark)}/weighted-clean-logs"
+    key = f"{config.key}-{input_fingerprint(logs)}"
+    stored, _ = stored_or_built(spark, root, key, lambda: cleaning.clean_logs_weighted(logs, config))
+    return stored
 
 
 def _per_distinct_user(spark: SparkSession, folder: str, per_user: DataFrame, column: str, default) -> DataFrame:
