@@ -23,13 +23,27 @@ def _fs(spark: SparkSession, path: str):
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """Identity of a DataFrame's input: its files' sizes and times, its plan."""
+    """Identity of a DataFrame's input: its files' sizes and times, its plan.
+
+    Files are described from one listing per parent folder rather than one
+    status call per file, so a log of many thousands of files costs a few
+    listings on the driver.
+    """
     spark = df.sparkSession
+    files = set(df.inputFiles())
+    by_parent: dict[str, list[str]] = {}
+    for f in files:
+        by_parent.setdefault(f.rsplit("/", 1)[0], []).append(f)
     h = hashlib.sha256()
-    for f in sorted(df.inputFiles()):
-        fs, p = _fs(spark, f)
-        st = fs.getFileStatus(p)
-        h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+    jvm = spark.sparkContext._jvm
+    for parent in sorted(by_parent):
+        fs, p = _fs(spark, parent)
+        wanted = {fs.makeQualified(jvm.org.apache.hadoop.fs.Path(f)).toString() for f in by_parent[parent]}
+        for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().toString()):
+            name = fs.makeQualified(st.getPath()).toString()
+            if name in wanted:
+                h.update(f"{name}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+        h.update(f"{parent}|{len(wanted)}\n".encode())
     h.update(df.schema.json().encode())
     h.update(str(df.semanticHash()).encode())
     return h.hexdigest()[:24]
