@@ -157,3 +157,36 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert first == second
+
+
+def _features_sql_for(start: str, end: str) -> str:
+    """The reference feature SQL re-dated to another reporting range."""
+    import datetime as dt
+
+    from clickfeatures.plans.feature_sql import USER_FEATURES_SQL
+
+    end_day = dt.date.fromisoformat(end)
+    swaps = {
+        "2018-05-07 00:00:00": start + " 00:00:00",
+        "2018-05-28 00:00:00": end + " 00:00:00",
+        "2018-05-21 00:00:00": (end_day - dt.timedelta(days=7)).isoformat() + " 00:00:00",
+        "2018-05-13 00:00:00": (end_day - dt.timedelta(days=15)).isoformat() + " 00:00:00",
+        "DATE '2018-05-28'": f"DATE '{end}'",
+    }
+    import re
+
+    pattern = re.compile("|".join(re.escape(k) for k in swaps))
+    return pattern.sub(lambda m: swaps[m.group(0)], USER_FEATURES_SQL)
+
+
+@pytest.mark.parametrize("run_id", [2, 3, 5])
+def test_backfill_runs_match_sql(spark, odd, run_id):
+    from tests.oracle import as_multiset, duckdb_rows
+
+    users = spark.read.parquet(f"{odd}/user_table.parquet")
+    logs = spark.read.parquet(f"{odd}/visitor_logs.parquet")
+    params = spark.read.parquet(f"{odd}/run_params.parquet").where(F.col("run_id") == run_id)
+    run = params.collect()[0]
+    feats, _ = jobs.backfill_features(users, logs, params)
+    got = as_multiset(tuple(r)[1:] for r in feats.collect())
+    assert got == as_multiset(duckdb_rows(_features_sql_for(run.start_date, run.end_date), odd))
