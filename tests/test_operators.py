@@ -114,3 +114,10 @@ def test_collapse_then_expand_is_identity(spark):
     df = spark.createDataFrame(rows, "a string, b string")
     back = expand_weighted(collapse_copies(df, "copies"), "copies", 2)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_expand_weighted_splits_heavy_rows_in_levels(spark):
+    df = spark.createDataFrame([("a", 2), ("b", 5000), ("c", 70)], "k string, copies bigint")
+    out = expand_weighted(df, "copies", 4, levels=6)
+    counts = {r.k: r.n for r in out.groupBy("k").agg(F.count("*").alias("n")).collect()}
+    assert counts == {"a": 2, "b": 5000, "c": 70}
