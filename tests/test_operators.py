@@ -119,5 +119,6 @@ def test_collapse_then_expand_is_identity(spark):
 def test_expand_weighted_splits_heavy_rows_in_levels(spark):
     df = spark.createDataFrame([("a", 2), ("b", 5000), ("c", 70)], "k string, copies bigint")
     out = expand_weighted(df, "copies", 4, levels=6)
+    assert out.count() == 5072
     counts = {r.k: r.n for r in out.groupBy("k").agg(F.count("*").alias("n")).collect()}
     assert counts == {"a": 2, "b": 5000, "c": 70}
