@@ -15,7 +15,7 @@ from clickfeatures.plans import insight_queries, segment_queries
 from clickfeatures.plans.cleaning_sql import with_clean
 from clickfeatures.plans.feature_sql import DISTINCT_PRODUCTS_15D_SQL
 from clickfeatures.streaming import jobs as streaming
-from tests.oracle import duckdb_rows
+from tests.duckdb_check import duckdb_rows
 
 
 def test_approx_distinct_products_within_bounds(spark, odd):

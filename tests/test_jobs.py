@@ -160,7 +160,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 
 
 def _features_sql_for(start: str, end: str) -> str:
-    """The reference feature SQL re-dated to another reporting range."""
+    """The feature SQL re-dated to another reporting range."""
     import datetime as dt
 
     from clickfeatures.plans.feature_sql import USER_FEATURES_SQL
@@ -181,7 +181,7 @@ def _features_sql_for(start: str, end: str) -> str:
 
 @pytest.mark.parametrize("run_id", [2, 3, 5])
 def test_backfill_runs_match_sql(spark, odd, run_id):
-    from tests.oracle import as_multiset, duckdb_rows
+    from tests.duckdb_check import as_multiset, duckdb_rows
 
     users = spark.read.parquet(f"{odd}/user_table.parquet")
     logs = spark.read.parquet(f"{odd}/visitor_logs.parquet")
