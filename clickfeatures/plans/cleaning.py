@@ -57,6 +57,21 @@ ACTIVITY_PREV = "_activity_previous"
 PRODUCT_PREV = "_product_previous"
 
 
+def weighted_log(logs: DataFrame, fold_product: bool = True) -> DataFrame:
+    """The nine raw columns with identical rows merged into one (``copies``).
+
+    The merge is an aggregate over every column, so all later steps read its
+    output and the raw log is scanned once, whichever columns each step uses.
+    Its partial aggregation collapses groups of copies before they are
+    shuffled.  With ``fold_product`` the product id is lower-cased first, so
+    spellings that differ only in case merge too.
+    """
+    df = spread_scan(logs.select(*LOG_COLUMNS))
+    if fold_product:
+        df = df.withColumn(PRODUCT, fold_case_expr(PRODUCT))
+    return collapse_copies(df, COPIES)
+
+
 def impute_visit_time(logs: DataFrame, keep_scratch: bool = False) -> DataFrame:
     """Log rows -> plus ``visit_ts``, missing times filled.
 
@@ -65,7 +80,7 @@ def impute_visit_time(logs: DataFrame, keep_scratch: bool = False) -> DataFrame:
     filled.  No date filter is applied, so a filled time may lie outside any
     reporting range.  Works on row-level and on weighted frames alike.
     """
-    df = spread_scan(logs).withColumn(TS_PARSED, parse_visit_time(VISIT_TEXT))
+    df = logs.withColumn(TS_PARSED, parse_visit_time(VISIT_TEXT))
     levels = [[F.col(CLIENT), fold_case_expr(PRODUCT)], [F.col(USER)]]
     df = fill_with_group_min(
         df, TS_PARSED, levels, out=VISIT_TS, level_outputs=[TS_AFTER_CLIENT, "_ts_user"] if keep_scratch else None
@@ -77,17 +92,17 @@ def impute_visit_time(logs: DataFrame, keep_scratch: bool = False) -> DataFrame:
 
 def in_range_weighted(logs: DataFrame, config: RunConfig, keep_scratch: bool = False) -> DataFrame:
     """Time-imputed, in-range rows, product lower-cased, copies merged."""
-    return range_of_time_filled(impute_visit_time(logs.select(*LOG_COLUMNS), keep_scratch), config)
+    return range_of_time_filled(impute_visit_time(weighted_log(logs), keep_scratch), config)
 
 
 def range_of_time_filled(time_filled: DataFrame, config: RunConfig) -> DataFrame:
-    """In-range rows of a time-imputed log, product lower-cased, copies merged.
+    """In-range rows of a time-imputed log, product lower-cased, weighted.
 
-    Copies are merged after the range filter, so the one full shuffle of this
-    step carries only rows that survive it.
+    A weighted input (copies already merged) is filtered as it is; a
+    row-level one has its copies merged after the filter.
     """
-    df = time_filled.withColumn(PRODUCT, fold_case_expr(PRODUCT))
-    return collapse_copies(filter_date_range(df, config), COPIES)
+    df = filter_date_range(time_filled.withColumn(PRODUCT, fold_case_expr(PRODUCT)), config)
+    return df if COPIES in df.columns else collapse_copies(df, COPIES)
 
 
 def fill_previous_values(df: DataFrame, config: RunConfig, targets: dict[str, str]) -> DataFrame:
@@ -102,7 +117,7 @@ def clean_logs_weighted(
     checkpoint: bool = True,
 ) -> DataFrame:
     """The cleaned log in weighted form: ``CLEAN_COLUMNS`` plus ``copies``."""
-    time_filled = impute_visit_time(logs.select(*LOG_COLUMNS), keep_scratch)
+    time_filled = impute_visit_time(weighted_log(logs), keep_scratch)
     return clean_time_filled(time_filled, config, keep_scratch, checkpoint)
 
 
