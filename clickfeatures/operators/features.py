@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickfeatures.config import RunConfig, day_micros
-from clickfeatures.functions import signup_day, ts_literal, utc_day_number
+from clickfeatures.functions import nulls_last_key, signup_day, ts_literal, utc_day_number
 from clickfeatures.schema import (
     ACTIVITY_FILLED,
     CLICKS_7D,
@@ -45,14 +45,34 @@ def _w(df: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in df.columns else F.lit(1).cast("bigint")
 
 
+def in_last_days(ts: Column | str, end_micros: int, days: int) -> Column:
+    """``end - days <= ts < end`` for a UTC-midnight ``end`` given in µs."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return (t >= ts_literal(end_micros - days * 86_400_000_000)) & (t < ts_literal(end_micros))
+
+
 def in_short_window(config: RunConfig) -> Column:
-    t = F.col(VISIT_TS)
-    return (t >= ts_literal(config.short_start_micros)) & (t < ts_literal(config.end_micros))
+    return in_last_days(VISIT_TS, config.end_micros, config.short_window_days)
 
 
 def in_long_window(config: RunConfig) -> Column:
-    t = F.col(VISIT_TS)
-    return (t >= ts_literal(config.long_start_micros)) & (t < ts_literal(config.end_micros))
+    return in_last_days(VISIT_TS, config.end_micros, config.long_window_days)
+
+
+def top_per_group(df: DataFrame, keys: list[str], order: list[Column], take: list[str]) -> DataFrame:
+    """One row per ``keys`` group: the ``take`` columns of the first row by ``order``.
+
+    ``order`` columns sort ascending with NULLs last (negate a number for a
+    descending order); ties beyond them go to the smallest ``take`` values.
+    A ``min_by`` aggregate, so it combines map-side and never sorts a group.
+    """
+    best = F.min_by(F.struct(*[F.col(c) for c in take]), nulls_last_key(*order, *take))
+    return df.groupBy(*keys).agg(best.alias("_top")).select(*keys, *[F.col(f"_top.{c}").alias(c) for c in take])
+
+
+def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Replace NULL in each named column by its default value."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
 
 
 def is_view(config: RunConfig) -> Column:
@@ -145,16 +165,17 @@ def tenure_days(signup_text: Column, config: RunConfig) -> Column:
 
 def with_defaults(df: DataFrame, config: RunConfig) -> DataFrame:
     """Fill the feature defaults: 0 for counts, the default product id."""
-    return df.withColumns(
+    return fill_defaults(
+        df,
         {
-            DAYS_7D: F.coalesce(F.col(DAYS_7D), F.lit(0).cast("bigint")),
-            PRODUCTS_15D: F.coalesce(F.col(PRODUCTS_15D), F.lit(0).cast("bigint")),
-            MOST_VIEWED_15D: F.coalesce(F.col(MOST_VIEWED_15D), F.lit(config.default_product)),
-            RECENT_PRODUCT: F.coalesce(F.col(RECENT_PRODUCT), F.lit(config.default_product)),
-            PAGELOADS_7D: F.coalesce(F.col(PAGELOADS_7D), F.lit(0).cast("bigint")),
-            CLICKS_7D: F.coalesce(F.col(CLICKS_7D), F.lit(0).cast("bigint")),
-        }
-    )
+            DAYS_7D: 0,
+            PRODUCTS_15D: 0,
+            MOST_VIEWED_15D: config.default_product,
+            RECENT_PRODUCT: config.default_product,
+            PAGELOADS_7D: 0,
+            CLICKS_7D: 0,
+        },
+    ).withColumns({c: F.col(c).cast("bigint") for c in (DAYS_7D, PRODUCTS_15D, PAGELOADS_7D, CLICKS_7D)})
 
 
 def per_user_features(clean: DataFrame, config: RunConfig) -> DataFrame:
@@ -186,12 +207,9 @@ def most_active_os(clean: DataFrame, config: RunConfig) -> DataFrame:
 
 
 def recently_viewed_product(clean: DataFrame, config: RunConfig) -> DataFrame:
-    p = F.col(PRODUCT_FILLED)
-    return (
-        clean.where(F.col(USER).isNotNull() & is_view(config))
-        .groupBy(USER)
-        .agg(F.min_by(p, _latest_first(F.col(VISIT_TS), p)).alias(RECENT_PRODUCT))
-    )
+    views = clean.where(F.col(USER).isNotNull() & is_view(config))
+    latest = top_per_group(views, [USER], [-F.unix_micros(VISIT_TS)], [PRODUCT_FILLED])
+    return latest.withColumnRenamed(PRODUCT_FILLED, RECENT_PRODUCT)
 
 
 def event_count(clean: DataFrame, config: RunConfig, activity: str, name: str) -> DataFrame:

@@ -122,3 +122,16 @@ def test_expand_weighted_splits_heavy_rows_in_levels(spark):
     assert out.count() == 5072
     counts = {r.k: r.n for r in out.groupBy("k").agg(F.count("*").alias("n")).collect()}
     assert counts == {"a": 2, "b": 5000, "c": 70}
+
+
+def test_top_per_group_orders_nulls_last_and_breaks_ties(spark):
+    from clickfeatures.operators.features import fill_defaults, top_per_group
+
+    df = spark.createDataFrame(
+        [("u", 3, "b"), ("u", 3, "a"), ("u", None, "c"), ("v", None, "z"), ("w", 1, None), ("w", 1, "x")],
+        "k string, n int, item string",
+    )
+    top = {r.k: r.item for r in top_per_group(df, ["k"], [-F.col("n")], ["item"]).collect()}
+    assert top == {"u": "a", "v": "z", "w": "x"}
+    filled = fill_defaults(df.where("k = 'w'"), {"item": "none"}).collect()
+    assert sorted(r.item for r in filled) == ["none", "x"]
