@@ -23,12 +23,17 @@ def user_client_edges(logs: DataFrame) -> DataFrame:
     return logs.where(F.col(USER).isNotNull() & F.col(CLIENT).isNotNull()).select(USER, CLIENT).distinct()
 
 
-def connected_users(logs: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Per user id: the smallest user id of its component and the component size."""
+def connected_users(logs: DataFrame) -> DataFrame:
+    """Per user id: the smallest user id of its component and the component size.
+
+    Rounds continue until no label changes, so the result is always the exact
+    components; pointer jumping keeps the number of rounds near the logarithm
+    of the longest chain of shared clients.
+    """
     edges = materialize(user_client_edges(logs), "identity-edges")
     labels = logs.where(F.col(USER).isNotNull()).select(USER).distinct().withColumn("label", F.col(USER))
     labels = materialize(labels, "identity-labels")
-    for _ in range(max_rounds):
+    while True:
         client_label = edges.join(labels, USER).groupBy(CLIENT).agg(F.min("label").alias("via"))
         offered = edges.join(client_label, CLIENT).groupBy(USER).agg(F.min("via").alias("via"))
         stepped = (

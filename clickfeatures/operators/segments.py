@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    IndexToString,
+    OneHotEncoder,
+    StandardScaler,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,6 +90,7 @@ def predict_segments(model: PipelineModel, features: DataFrame, config: RunConfi
     data = feature_vectors_input(features, config)
     # The fitted label indexer reads the segment column; any known label will
     # do here, since only the forest's prediction is kept.
-    known = model.stages[4].labels[0]
+    label_model = next(s for s in model.stages if isinstance(s, StringIndexerModel) and s.getOutputCol() == "label")
+    known = label_model.labels[0]
     scored = model.transform(data.withColumn(SEGMENT, F.lit(known)))
     return scored
