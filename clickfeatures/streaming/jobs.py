@@ -3,7 +3,9 @@
 The stream reads Parquet files as they appear in a folder.  Times are
 normalised and text folded row by row; the imputation of the batch job needs
 the whole log and is not applied.  Every query keeps its progress in its own
-checkpoint folder, so a restart resumes where it stopped.
+checkpoint folder, so a restart resumes where it stopped.  By default a job
+processes what is available and stops; a trigger such as
+``{"processingTime": "1 minute"}`` with ``wait=False`` keeps it running.
 """
 
 from __future__ import annotations
@@ -57,37 +59,49 @@ def normalized_in_range(stream: DataFrame, config: RunConfig) -> DataFrame:
     return filter_date_range(df, config)
 
 
-def run_to_end(query) -> None:
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+DRAIN = {"availableNow": True}
 
 
-def stream_clean_rows(stream: DataFrame, config: RunConfig, out: str, checkpoint: str) -> None:
-    """Append normalised in-range rows to a Parquet table until the input is drained."""
-    q = (
+def _start(writer, trigger: dict | None, wait: bool):
+    """Start a streaming write; with ``wait``, block until it stops.
+
+    The default trigger processes everything available and stops; pass for
+    example ``{"processingTime": "1 minute"}`` and ``wait=False`` to keep the
+    query running and get it back.
+    """
+    query = writer.trigger(**(trigger or DRAIN)).start()
+    if wait:
+        query.awaitTermination()
+        if query.exception():
+            raise query.exception()
+    return query
+
+
+def stream_clean_rows(
+    stream: DataFrame, config: RunConfig, out: str, checkpoint: str, trigger: dict | None = None, wait: bool = True
+):
+    """Append normalised in-range rows to a Parquet table."""
+    writer = (
         normalized_in_range(stream, config)
         .writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(q)
+    return _start(writer, trigger, wait)
 
 
-def _stream_changes(aggregated: DataFrame, changes: str, checkpoint: str) -> None:
-    q = (
+def _stream_changes(aggregated: DataFrame, changes: str, checkpoint: str, trigger: dict | None, wait: bool):
+    writer = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: write_batch(df, changes, batch_id))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(q)
+    return _start(writer, trigger, wait)
 
 
-def stream_activity_counts(stream: DataFrame, config: RunConfig, changes: str, checkpoint: str) -> None:
+def stream_activity_counts(
+    stream: DataFrame, config: RunConfig, changes: str, checkpoint: str, trigger: dict | None = None, wait: bool = True
+):
     """Keep per-(user, day) page loads, clicks and events in a changelog.
 
     No watermark: a row is counted however late it arrives, so the state
@@ -100,7 +114,7 @@ def stream_activity_counts(stream: DataFrame, config: RunConfig, changes: str, c
         F.count(F.when(act == config.click, 1)).alias("clicks"),
         F.count(F.lit(1)).alias("events"),
     )
-    _stream_changes(agg, changes, checkpoint)
+    return _stream_changes(agg, changes, checkpoint, trigger, wait)
 
 
 def activity_counts_view(spark: SparkSession, changes: str) -> DataFrame:
@@ -108,7 +122,9 @@ def activity_counts_view(spark: SparkSession, changes: str) -> DataFrame:
     return latest_per_key(read_batches(spark, changes, schema), [USER, "day"])
 
 
-def stream_daily_user_events(stream: DataFrame, config: RunConfig, changes: str, checkpoint: str) -> None:
+def stream_daily_user_events(
+    stream: DataFrame, config: RunConfig, changes: str, checkpoint: str, trigger: dict | None = None, wait: bool = True
+):
     """Keep per-(day, user) event counts in a changelog; NULL users included.
 
     Exact distinct users per day follow from it by counting keys, which a
@@ -116,7 +132,7 @@ def stream_daily_user_events(stream: DataFrame, config: RunConfig, changes: str,
     """
     rows = normalized_in_range(stream, config)
     agg = rows.groupBy(utc_date(VISIT_TS).alias("day"), USER).agg(F.count(F.lit(1)).alias("events"))
-    _stream_changes(agg, changes, checkpoint)
+    return _stream_changes(agg, changes, checkpoint, trigger, wait)
 
 
 def daily_unique_users_view(spark: SparkSession, changes: str) -> DataFrame:
@@ -125,8 +141,14 @@ def daily_unique_users_view(spark: SparkSession, changes: str) -> DataFrame:
 
 
 def stream_feature_partials(
-    stream: DataFrame, config: RunConfig, product_changes: str, os_changes: str, checkpoint: str
-) -> None:
+    stream: DataFrame,
+    config: RunConfig,
+    product_changes: str,
+    os_changes: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    wait: bool = True,
+):
     """Append each micro-batch's per-(user, product) and per-(user, OS) partials.
 
     The partials are sums, maxima and bit masks, so partials of different
@@ -139,14 +161,8 @@ def stream_feature_partials(
         write_batch(user_product_stats(rows, config), product_changes, batch_id)
         write_batch(user_os_stats(rows, config), os_changes, batch_id)
 
-    q = (
-        normalized_in_range(stream, config)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
+    writer = normalized_in_range(stream, config).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger, wait)
 
 
 def streamed_features_view(
