@@ -5,6 +5,11 @@ A batch replayed after a restart writes a new attempt beside the old one;
 readers take exactly one complete attempt (``_SUCCESS`` present) per batch
 id, so a replay neither loses nor double counts rows, and nothing already
 written is ever deleted.
+
+``compact`` merges everything up to the newest batch into one snapshot,
+``<root>/snapshot=<id>/attempt-<uuid>/``; readers then take the newest
+complete snapshot plus only the batches after it, so reading cost stays
+bounded however long the stream runs.
 """
 
 from __future__ import annotations
@@ -23,31 +28,61 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     )
 
 
+def _complete_attempt(spark: SparkSession, fs, folder) -> str | None:
+    attempts = sorted(a.getPath().toString() for a in fs.listStatus(folder) if a.isDirectory())
+    for a in attempts:
+        if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(a, "_SUCCESS")):
+            return a
+    return None
+
+
 def complete_batches(spark: SparkSession, root: str) -> list[str]:
-    """One complete attempt folder per stored batch id."""
+    """The newest complete snapshot and one complete attempt per later batch."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
-    chosen = []
-    for batch in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
-        if not batch.isDirectory() or not batch.getPath().getName().startswith("batch="):
+    snapshot, snapshot_id = None, -1
+    batches = []
+    for entry in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+        name = entry.getPath().getName()
+        if not entry.isDirectory() or "=" not in name:
+            continue
+        kind, ident = name.split("=", 1)
+        found = _complete_attempt(spark, fs, entry.getPath())
+        if found is None:
             continue
-        attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath()) if a.isDirectory())
-        for a in attempts:
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(a, "_SUCCESS")):
-                chosen.append(a)
-                break
-    return chosen
+        if kind == "snapshot" and int(ident) > snapshot_id:
+            snapshot, snapshot_id = found, int(ident)
+        elif kind == "batch":
+            batches.append((int(ident), found))
+    chosen = [snapshot] if snapshot else []
+    return chosen + [path for ident, path in batches if ident > snapshot_id]
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All stored micro-batch rows (one attempt per batch), with ``batch_id``."""
+    """All stored rows (newest snapshot, then one attempt per later batch), with ``batch_id``."""
     paths = complete_batches(spark, root)
     if not paths:
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
     return spark.read.parquet(*paths)
 
 
+def compact(spark: SparkSession, root: str, schema: str, merge) -> int | None:
+    """Store ``merge(all rows so far)`` as a snapshot; returns the batch id it covers.
+
+    ``merge`` must give the same result on the snapshot plus later batches as
+    on all batches: ``latest_per_key`` for update changelogs, re-aggregation
+    for additive partials.
+    """
+    rows = read_batches(spark, root, schema)
+    upto = rows.agg(F.max("batch_id").alias("m")).collect()[0].m
+    if upto is None:
+        return None
+    merged = merge(rows).withColumn("batch_id", F.lit(upto).cast("bigint"))
+    merged.write.parquet(f"{root}/snapshot={upto:012d}/attempt-{uuid.uuid4().hex}")
+    return upto
+
+
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     """The row of the highest batch id for every key (update-mode changelog)."""
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]

@@ -36,7 +36,7 @@ from clickfeatures.schema import (
     VINTAGE,
     VISIT_TS,
 )
-from clickfeatures.streaming.batches import latest_per_key, read_batches, write_batch
+from clickfeatures.streaming.batches import compact, latest_per_key, read_batches, write_batch
 
 LOG_SCHEMA = ", ".join(f"{c} string" for c in LOG_COLUMNS)
 
@@ -117,9 +117,24 @@ def stream_activity_counts(
     return _stream_changes(agg, changes, checkpoint, trigger, wait)
 
 
+ACTIVITY_SCHEMA = "UserID string, day date, pageloads bigint, clicks bigint, events bigint"
+DAILY_SCHEMA = "day date, UserID string, events bigint"
+PRODUCT_PARTIALS_SCHEMA = (
+    "UserID string, product_filled string, touched_long int, views_long bigint, "
+    "last_view_long timestamp, last_view timestamp"
+)
+OS_PARTIALS_SCHEMA = (
+    "UserID string, OS string, events bigint, day_mask bigint, pageloads_short bigint, clicks_short bigint"
+)
+
+
 def activity_counts_view(spark: SparkSession, changes: str) -> DataFrame:
-    schema = "UserID string, day date, pageloads bigint, clicks bigint, events bigint"
-    return latest_per_key(read_batches(spark, changes, schema), [USER, "day"])
+    return latest_per_key(read_batches(spark, changes, ACTIVITY_SCHEMA), [USER, "day"])
+
+
+def compact_activity_counts(spark: SparkSession, changes: str) -> int | None:
+    """Snapshot the activity changelog so readers skip the batches before it."""
+    return compact(spark, changes, ACTIVITY_SCHEMA, lambda df: latest_per_key(df, [USER, "day"]))
 
 
 def stream_daily_user_events(
@@ -135,8 +150,13 @@ def stream_daily_user_events(
     return _stream_changes(agg, changes, checkpoint, trigger, wait)
 
 
+def compact_daily_user_events(spark: SparkSession, changes: str) -> int | None:
+    """Snapshot the per-(day, user) changelog."""
+    return compact(spark, changes, DAILY_SCHEMA, lambda df: latest_per_key(df, ["day", USER]))
+
+
 def daily_unique_users_view(spark: SparkSession, changes: str) -> DataFrame:
-    per_user = latest_per_key(read_batches(spark, changes, "day date, UserID string, events bigint"), ["day", USER])
+    per_user = latest_per_key(read_batches(spark, changes, DAILY_SCHEMA), ["day", USER])
     return per_user.groupBy("day").agg(F.count(USER).alias("users"), F.sum("events").cast("bigint").alias("events"))
 
 
@@ -165,31 +185,36 @@ def stream_feature_partials(
     return _start(writer, trigger, wait)
 
 
-def streamed_features_view(
-    spark: SparkSession, users: DataFrame, config: RunConfig, product_changes: str, os_changes: str
-) -> DataFrame:
-    """The eight features over every row streamed so far (no imputation)."""
-    up = read_batches(
-        spark,
-        product_changes,
-        "UserID string, product_filled string, touched_long int, views_long bigint, "
-        "last_view_long timestamp, last_view timestamp",
-    )
-    up = up.groupBy(USER, PRODUCT_FILLED).agg(
+def _merge_product_partials(df: DataFrame) -> DataFrame:
+    return df.groupBy(USER, PRODUCT_FILLED).agg(
         F.max("touched_long").alias("touched_long"),
         F.sum("views_long").alias("views_long"),
         F.max("last_view_long").alias("last_view_long"),
         F.max("last_view").alias("last_view"),
     )
-    uo = read_batches(
-        spark, os_changes, "UserID string, OS string, events bigint, day_mask bigint, pageloads_short bigint, clicks_short bigint"
-    )
-    uo = uo.groupBy(USER, OS).agg(
+
+
+def _merge_os_partials(df: DataFrame) -> DataFrame:
+    return df.groupBy(USER, OS).agg(
         F.sum("events").alias("events"),
         F.bit_or("day_mask").alias("day_mask"),
         F.sum("pageloads_short").alias("pageloads_short"),
         F.sum("clicks_short").alias("clicks_short"),
     )
+
+
+def compact_feature_partials(spark: SparkSession, product_changes: str, os_changes: str) -> None:
+    """Merge the stored per-batch feature partials into snapshots."""
+    compact(spark, product_changes, PRODUCT_PARTIALS_SCHEMA, _merge_product_partials)
+    compact(spark, os_changes, OS_PARTIALS_SCHEMA, _merge_os_partials)
+
+
+def streamed_features_view(
+    spark: SparkSession, users: DataFrame, config: RunConfig, product_changes: str, os_changes: str
+) -> DataFrame:
+    """The eight features over every row streamed so far (no imputation)."""
+    up = _merge_product_partials(read_batches(spark, product_changes, PRODUCT_PARTIALS_SCHEMA))
+    uo = _merge_os_partials(read_batches(spark, os_changes, OS_PARTIALS_SCHEMA))
     per_user = activity_features(uo).join(product_features(up), USER, "left")
     listed = users.select(USER, tenure_days(F.col(SIGNUP), config).alias(VINTAGE))
     return with_defaults(listed.join(per_user, USER, "left"), config).select(*FEATURE_TABLE_COLUMNS)

@@ -131,3 +131,33 @@ def test_stream_resumes_without_double_counting(spark, sf001):
                                      f"{run}/all", f"{run}/all-ckpt")
     expected = sorted(map(tuple, streaming.activity_counts_view(spark, f"{run}/all").collect()))
     assert got == expected
+
+
+def test_compaction_keeps_the_view(spark):
+    from clickfeatures.streaming.batches import compact, latest_per_key, read_batches, write_batch
+
+    root = os.path.join(tempfile.mkdtemp(prefix="changes-"), "log")
+    schema = "k string, n bigint"
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), root, 0)
+    write_batch(spark.createDataFrame([("a", 2)], schema), root, 1)
+    write_batch(spark.createDataFrame([("a", 2)], schema), root, 1)  # a replayed batch
+    before = sorted(map(tuple, latest_per_key(read_batches(spark, root, schema), ["k"]).collect()))
+    assert compact(spark, root, schema, lambda df: latest_per_key(df, ["k"])) == 1
+    write_batch(spark.createDataFrame([("b", 5)], schema), root, 2)
+    after = sorted(map(tuple, latest_per_key(read_batches(spark, root, schema), ["k"]).collect()))
+    assert before == [("a", 2), ("b", 1)]
+    assert after == [("a", 2), ("b", 5)]
+
+
+def test_streamed_features_survive_compaction(spark, sf001):
+    run = tempfile.mkdtemp(prefix="stream-features-")
+    users = spark.read.parquet(f"{sf001}/user_table.parquet")
+    config = RunConfig()
+    products, oses = f"{run}/products", f"{run}/os"
+    streaming.stream_feature_partials(
+        streaming.log_stream(spark, sf001, "visitor_logs.parquet"), config, products, oses, f"{run}/ckpt"
+    )
+    before = sorted(map(tuple, streaming.streamed_features_view(spark, users, config, products, oses).collect()))
+    streaming.compact_feature_partials(spark, products, oses)
+    after = sorted(map(tuple, streaming.streamed_features_view(spark, users, config, products, oses).collect()))
+    assert before == after and len(before) == users.count()
