@@ -47,6 +47,10 @@ from clickfeatures.schema import (
     VISIT_TS,
 )
 
+# Version of the cleaning rules; part of every stored cleaned log's key, so a
+# change of rules never reuses a copy made under the old ones.
+CLEANING_VERSION = "1"
+
 # Total order of a client's events used by the previous-row fill.
 CLIENT_EVENT_ORDER = [VISIT_TS, USER, PRODUCT, ACTIVITY, OS, VISIT_TEXT, BROWSER, CITY, COUNTRY]
 

@@ -42,7 +42,7 @@ def cleaned_weighted(spark: SparkSession, folder: str, config: RunConfig = DEFAU
     """
     logs = read_visitor_logs(spark, folder)
     root = f"{checkpoint_dir(spark)}/weighted-clean-logs"
-    key = f"{config.key}-{input_fingerprint(logs)}"
+    key = f"v{cleaning.CLEANING_VERSION}-{config.key}-{input_fingerprint(logs)}"
     stored, _ = stored_or_built(spark, root, key, lambda: cleaning.clean_logs_weighted(logs, config))
     return stored
 

@@ -10,6 +10,7 @@ is ignored (never deleted) and a new attempt is written beside it.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Callable
 
@@ -45,10 +46,20 @@ def input_fingerprint(df: DataFrame) -> str:
                 h.update(f"{name}|{st.getLen()}|{st.getModificationTime()}\n".encode())
         h.update(f"{parent}|{len(wanted)}\n".encode())
     h.update(df.schema.json().encode())
-    h.update(str(df.semanticHash()).encode())
+    h.update(plan_text(df).encode())
     return h.hexdigest()[:24]
 
 
+def plan_text(df: DataFrame) -> str:
+    """The analysed plan without the per-session expression ids.
+
+    Unlike ``semanticHash``, this is the same in every session for the same
+    reads, filters and projections, so a restarted job finds its stored copy.
+    """
+    text = df._jdf.queryExecution().analyzed().toString()
+    return re.sub(r"#\d+L?", "", text)
+
+
 def complete_copy(spark: SparkSession, folder: str) -> str | None:
     """The newest attempt under ``folder`` that has a ``_SUCCESS`` marker."""
     fs, p = _fs(spark, folder)

@@ -190,3 +190,32 @@ def test_backfill_runs_match_sql(spark, odd, run_id):
     feats, _ = jobs.backfill_features(users, logs, params)
     got = as_multiset(tuple(r)[1:] for r in feats.collect())
     assert got == as_multiset(duckdb_rows(_features_sql_for(run.start_date, run.end_date), odd))
+
+
+_RUN_ONCE = """
+import sys
+sys.path.insert(0, {repo!r})
+from pyspark.sql import SparkSession
+from clickfeatures.plans import jobs
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "4").getOrCreate())
+result = jobs.run_job(spark, {users!r}, {logs!r}, {out!r})
+print("REUSED" if result.reused_clean_log else "BUILT", result.features.count())
+"""
+
+
+def test_stored_log_is_reused_by_a_new_process(spark):
+    import subprocess
+    import sys
+
+    base = tempfile.mkdtemp(prefix="restart-")
+    users_path, logs_path, out = f"{base}/users", f"{base}/logs", f"{base}/out"
+    _write_csv(users_df(spark), users_path, ["UserID", "SignupDate", "UserSegment"])
+    _write_csv(logs_df(spark), logs_path, LOG_COLUMNS)
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = _RUN_ONCE.format(repo=repo, users=users_path, logs=logs_path, out=out)
+    outputs = []
+    for _ in range(2):
+        done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600)
+        outputs.append([line for line in done.stdout.splitlines() if line.startswith(("REUSED", "BUILT"))])
+    assert outputs == [["BUILT 6"], ["REUSED 6"]]
