@@ -60,14 +60,14 @@ def plan_text(df: DataFrame) -> str:
     return re.sub(r"#\d+L?", "", text)
 
 
-def complete_copy(spark: SparkSession, folder: str) -> str | None:
-    """The newest attempt under ``folder`` that has a ``_SUCCESS`` marker."""
+def complete_copy(spark: SparkSession, folder: str, prefix: str = "attempt-") -> str | None:
+    """The newest subfolder named ``prefix...`` of ``folder`` with a ``_SUCCESS`` marker."""
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return None
     best, best_time = None, -1
     for st in fs.listStatus(p):
-        if not st.isDirectory() or not st.getPath().getName().startswith("attempt-"):
+        if not st.isDirectory() or not st.getPath().getName().startswith(prefix):
             continue
         marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
         if fs.exists(marker):

@@ -116,6 +116,7 @@ def test_late_refresh_equals_union(spark, sf001):
     jobs.ingest_delivery(late, f"{run}/raw")
     after = jobs.refresh_after_delivery(spark, users, f"{run}/raw", run)
     assert not after.reused_clean_log and after.features_csv != before.features_csv
+    assert os.path.basename(jobs.current_features_csv(spark, run)) == os.path.basename(after.features_csv)
     expected = user_features(users, clean_logs(logs.unionByName(late)))
     assert sorted(map(tuple, after.features.collect())) == sorted(map(tuple, expected.collect()))
 
