@@ -52,10 +52,12 @@ def in_last_days(ts: Column | str, end_micros: int, days: int) -> Column:
 
 
 def in_short_window(config: RunConfig) -> Column:
+    """Rows inside the short trailing window (7 days by default) of the range."""
     return in_last_days(VISIT_TS, config.end_micros, config.short_window_days)
 
 
 def in_long_window(config: RunConfig) -> Column:
+    """Rows inside the long trailing window (15 days by default) of the range."""
     return in_last_days(VISIT_TS, config.end_micros, config.long_window_days)
 
 
@@ -189,30 +191,36 @@ def per_user_features(clean: DataFrame, config: RunConfig) -> DataFrame:
 
 
 def active_days(clean: DataFrame, config: RunConfig) -> DataFrame:
+    """Per user: distinct UTC days with any event in the short window."""
     return clean.where(F.col(USER).isNotNull()).groupBy(USER).agg(
         F.bit_count(F.bit_or(_short_window_day_bit(config))).cast("bigint").alias(DAYS_7D)
     )
 
 
 def distinct_products(clean: DataFrame, config: RunConfig) -> DataFrame:
+    """Per user: distinct products touched in the long window, any activity."""
     return product_features(user_product_stats(clean, config)).select(USER, PRODUCTS_15D)
 
 
 def most_viewed_product(clean: DataFrame, config: RunConfig) -> DataFrame:
+    """Per user: most viewed product of the long window (ties: latest view, then smallest id)."""
     return product_features(user_product_stats(clean, config)).select(USER, MOST_VIEWED_15D)
 
 
 def most_active_os(clean: DataFrame, config: RunConfig) -> DataFrame:
+    """Per user: most frequent OS over the range, a missing OS counting as a value."""
     return activity_features(user_os_stats(clean, config)).select(USER, MOST_ACTIVE_OS)
 
 
 def recently_viewed_product(clean: DataFrame, config: RunConfig) -> DataFrame:
+    """Per user: product of the latest view (ties: smallest id)."""
     views = clean.where(F.col(USER).isNotNull() & is_view(config))
     latest = top_per_group(views, [USER], [-F.unix_micros(VISIT_TS)], [PRODUCT_FILLED])
     return latest.withColumnRenamed(PRODUCT_FILLED, RECENT_PRODUCT)
 
 
 def event_count(clean: DataFrame, config: RunConfig, activity: str, name: str) -> DataFrame:
+    """Per user: rows of one activity in the short window, named ``name``."""
     w = _w(clean)
     cond = in_short_window(config) & (F.col(ACTIVITY_FILLED) == activity)
     return clean.where(F.col(USER).isNotNull() & cond).groupBy(USER).agg(F.sum(w).cast("bigint").alias(name))
@@ -224,6 +232,7 @@ def attach_to_users(users: DataFrame, per_user: DataFrame) -> DataFrame:
 
 
 def distinct_user_ids(users: DataFrame) -> DataFrame:
+    """Each user id of the user table once."""
     return users.select(USER).distinct()
 
 

@@ -13,6 +13,7 @@ FOLD = "lower(replace({x}, chr(304), 'i' || chr(775)))"
 
 
 def fold(x: str) -> str:
+    """The full-Unicode lower-casing of SQL expression ``x``."""
     return FOLD.replace("{x}", x)
 
 

@@ -15,6 +15,7 @@ RUN_PARAMS = "run_params"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return os.path.join(folder, f"{name}.parquet")
 
 
@@ -29,8 +30,10 @@ def read_visitor_logs(spark: SparkSession, folder: str, name: str = VISITOR_LOGS
 
 
 def read_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored user table."""
     return read_table(spark, folder, USER_TABLE)
 
 
 def read_run_params(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table of requested reporting ranges."""
     return read_table(spark, folder, RUN_PARAMS)

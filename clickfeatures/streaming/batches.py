@@ -23,6 +23,7 @@ from clickfeatures.sources.store import _fs
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Store one micro-batch's rows as a new attempt of batch ``batch_id``."""
     df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(
         f"{root}/batch={batch_id:012d}/attempt-{uuid.uuid4().hex}"
     )

@@ -129,6 +129,7 @@ OS_PARTIALS_SCHEMA = (
 
 
 def activity_counts_view(spark: SparkSession, changes: str) -> DataFrame:
+    """Current per-(user, day) counts: the newest stored value of every key."""
     return latest_per_key(read_batches(spark, changes, ACTIVITY_SCHEMA), [USER, "day"])
 
 
@@ -156,6 +157,7 @@ def compact_daily_user_events(spark: SparkSession, changes: str) -> int | None:
 
 
 def daily_unique_users_view(spark: SparkSession, changes: str) -> DataFrame:
+    """Current distinct users and events per day from the stored changelog."""
     per_user = latest_per_key(read_batches(spark, changes, DAILY_SCHEMA), ["day", USER])
     return per_user.groupBy("day").agg(F.count(USER).alias("users"), F.sum("events").cast("bigint").alias("events"))
 
