@@ -6,10 +6,12 @@ pages and embeddings as Parquet tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfeatures.llm import exact_copies, mixing, quality, url_rules, warc
+from clickfeatures.llm import exact_copies, mixing, neighbours, packing, quality, similar, url_rules, warc
 from clickfeatures.session import work_dir
 
 #: (host, path, verdict) of the rules for crawled pages.
@@ -63,3 +65,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit_quality(docs.where(~held_out), _table(spark, folder, "labels"))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 2048 tokens."""
+    return packing.pack(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates and number of similar texts for every document."""
+    return similar.similar_classes(_table(spark, folder, "documents"))
