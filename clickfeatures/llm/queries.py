@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfeatures.llm import exact_copies, mixing, neighbours, packing, quality, similar, url_rules, warc
+from clickfeatures.llm import exact_copies, mixing, neighbours, packing, quality, similar, substrings, url_rules, warc
 from clickfeatures.session import work_dir
 
 #: (host, path, verdict) of the rules for crawled pages.
@@ -80,3 +80,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicates and number of similar texts for every document."""
     return similar.similar_classes(_table(spark, folder, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that every document loses to strings of 100 bytes which started before."""
+    cut = substrings.remove_repeats(_table(spark, folder, "documents"), 100)
+    kept = F.coalesce(F.when(F.col("kept").isNotNull(), F.sha2("kept", 256)), "text_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", kept.alias("kept_sha256"))
