@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfeatures.llm import exact_copies, mixing, neighbours, packing, quality, similar, substrings, url_rules, warc
+from clickfeatures.llm import exact_copies, mixing, neighbours, packing, passages, quality, similar, substrings, url_rules, warc
 from clickfeatures.session import work_dir
 
 #: (host, path, verdict) of the rules for crawled pages.
@@ -87,3 +87,8 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     cut = substrings.remove_repeats(_table(spark, folder, "documents"), 100)
     kept = F.coalesce(F.when(F.col("kept").isNotNull(), F.sha2("kept", 256)), "text_sha256")
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", kept.alias("kept_sha256"))
+
+
+def fuzzy_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of at least 50 words that an earlier document has too, word for word or nearly so."""
+    return passages.shared_passages(_table(spark, folder, "documents"))
