@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,33 +73,40 @@ def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray
 
 
 def _anchor_rows(length: int):
+    """(anchor, text_key, again): each text's different anchors, and whether the text has it in several places."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("text_key").to_numpy()
             for first, data, bounds in chunks(batch.column("text")):
                 text, _, _, at = _runs(data, bounds, length)
-                columns = [_anchor_hashes(data, at).view(np.int64), keys[first + text], (at - bounds[text]).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "text_key", "at"])
+                anchors = _anchor_hashes(data, at)
+                order = np.lexsort((anchors, text))
+                anchors, text = anchors[order], text[order]
+                new = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])]) if len(at) else order
+                again = np.diff(np.r_[new, len(at)]) > 1
+                columns = [anchors[new].view(np.int64), keys[first + text[new]], again]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "text_key", "again"])
 
     return rows
 
 
 def _slices(length: int):
-    """The slice of text that holds each run whose anchor is in the list ``at``."""
+    """The slice of text that holds each run whose anchor is in the list ``anchors``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, ids = batch.column("text_key").to_numpy(), batch.column("first_id").to_numpy()
-            lists = batch.column("at").to_pylist()
+            lists = batch.column("anchors")
             for first, data, bounds in chunks(batch.column("text")):
                 text, start, n, at = _runs(data, bounds, length)
-                shared = np.concatenate([np.array(lists[first + i], np.int64) + bounds[i] for i in range(len(bounds) - 1)])
-                kept = np.isin(at, shared)
-                text, start, n, at = text[kept], start[kept], n[kept], at[kept]
+                anchors = _anchor_hashes(data, at).view(np.int64)
+                kept = np.isin(anchors, lists.slice(first, len(bounds) - 1).flatten().to_numpy())
+                text, start, n, anchors = text[kept], start[kept], n[kept], anchors[kept]
                 raw = data.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(_anchor_hashes(data, at).view(np.int64)),
+                        pa.array(anchors),
                         pa.array([raw[a:b] for a, b in zip(start.tolist(), (start + n + length - 1).tolist(), strict=True)], pa.binary()),
                         pa.array(ids[first + text]),
                         pa.array(keys[first + text]),
@@ -113,38 +121,36 @@ def _slices(length: int):
 def _repeats(length: int):
     """(text_key, start, stop) of strings that have started before, from slices sorted by anchor and content."""
 
-    def spans(rows: pa.Table, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(starts), pa.array(stops)], names=["text_key", "start", "stop"])
-
-    def sort_block(held: list[tuple]) -> pa.RecordBatch:
-        keys, starts, stops = _sorted_repeats(held, length)
-        return spans(keys, starts, stops)
+    def spans(keys: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(starts), pa.array(stops)], names=["text_key", "start", "stop"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []  # the first of each slice, with whole anchors
-        since, size, last = 0, 0, (None, None)
+        since, size, anchor, last = 0, 0, None, (None, None)
         for batch in batches:
-            whole: list[tuple[int, int, int]] = []
-            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "slice", "first_id", "text_key", "start")), strict=True):
-                if row[:2] == last:
-                    whole.append((row[3], row[4], row[4] + len(row[1])))
-                    continue
-                if row[0] != last[0]:
+            anchors, slices = batch.column("anchor").to_numpy(), batch.column("slice")
+            same = np.r_[(anchors[0], slices[0].as_py()) == last, anchors[1:] == anchors[:-1]]
+            same[1:] &= pc.equal(slices[1:], slices[:-1]).to_numpy(zero_copy_only=False)
+            last = anchors[-1], slices[-1].as_py()
+            if same.any():  # as a whole a repeat of the first such slice
+                starts = batch.column("start").to_numpy()[same]
+                sizes = pc.binary_length(slices).to_numpy()[same]
+                yield spans(batch.column("text_key").to_numpy()[same], starts, starts + sizes)
+            firsts = batch.filter(pa.array(~same))
+            for row in zip(*(firsts.column(c).to_pylist() for c in ("anchor", "slice", "first_id", "text_key", "start")), strict=True):
+                if row[0] != anchor:
                     if since == len(held) - 1:  # an anchor with one slice has no other repeats
                         size -= len(held.pop()[1])
                     if size > SORTED_BYTES:
-                        yield sort_block(held)
+                        yield spans(*_sorted_repeats(held, length))
                         held, size = [], 0
-                    since = len(held)
-                last = row[:2]
+                    since, anchor = len(held), row[0]
                 held.append(row)
                 size += len(row[1])
-            if whole:
-                yield spans(*(np.array(c, np.int64) for c in zip(*whole, strict=True)))
         if held and since == len(held) - 1:
             held.pop()
         if held:
-            yield sort_block(held)
+            yield spans(*_sorted_repeats(held, length))
 
     return search
 
@@ -213,15 +219,15 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     )
     firsts = texts.groupBy("text_key").agg(F.min("order_id").alias("first_id"))
 
-    anchors = keyed.where(F.octet_length("text") >= length).mapInArrow(_anchor_rows(length), "anchor long, text_key long, at int")
-    place = F.struct("text_key", "at")
+    anchors = keyed.where(F.octet_length("text") >= length).mapInArrow(_anchor_rows(length), "anchor long, text_key long, again boolean")
     of = Window.partitionBy("anchor")
-    shared = anchors.withColumns({"a": F.min(place).over(of), "b": F.max(place).over(of)}).where("a != b")
-    lists = materialize(shared.groupBy("text_key").agg(F.collect_set("at").alias("at")), "shared-anchors")
+    twice = F.max("again").over(of) | (F.min("text_key").over(of) != F.max("text_key").over(of))
+    shared = anchors.withColumn("shared", twice).where("shared")
+    lists = materialize(shared.groupBy("text_key").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
 
     wanted = lists.join(firsts, "text_key")
     found = keyed.withColumn("first_id", order).join(wanted, ["text_key", "first_id"]).dropDuplicates(["text_key", "first_id"])
-    affected = materialize(found.select("text_key", "first_id", "at", "text"), "texts-with-shared-anchors")
+    affected = materialize(found.select("text_key", "first_id", "anchors", "text"), "texts-with-shared-anchors")
     sliced = affected.mapInArrow(_slices(length), "anchor long, slice binary, first_id long, text_key long, start long")
     repeats = (
         sliced.repartition("anchor")
