@@ -41,6 +41,11 @@ SALTS = 64
 KNOWN_WORDS = 200_000
 KNOWN_PARTS = 800_000
 
+#: Documents whose words are looked up together.
+CHUNK = 3072
+#: Parts that are encoded as one text, as each call has its cost.
+TOGETHER = 64
+
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Words that are certain to be cut where letters, digits and marks meet.  What
 #: may be a contraction, a special token or a composed letter stays whole.
@@ -49,10 +54,11 @@ _PART = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-&(-/:;=-@\[-`{-~]+")
 
 
 class WordEncoder:
-    """Token ids as little-endian 32-bit numbers, by a tokenizer that drops white space.
+    """Token ids as little-endian 32-bit numbers, by a tokenizer that drops white space and case.
 
-    Such a tokenizer never joins what white space separates, nor letters with
-    digits or marks, so words and their parts are encoded once and remembered.
+    Such a tokenizer ignores case and never joins what white space separates,
+    nor letters with digits or marks, so words and their parts are encoded once
+    and remembered.
     """
 
     def __init__(self, path: str) -> None:
@@ -60,23 +66,44 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends = np.zeros(self._tokenizer.get_vocab_size(), bool)  # tokens that end a part
+        self._ends[[i for t, i in self._tokenizer.get_vocab().items() if suffix and t.endswith(suffix)]] = True
         self._words: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
 
+    def _codes(self, parts: list[str]) -> dict[str, bytes]:
+        """Ids of parts that each are one piece to the tokenizer, if it marks the ends of pieces."""
+        groups = [parts[i : i + TOGETHER] for i in range(0, len(parts), TOGETHER)]
+        out: dict[str, bytes] = {}
+        for group, code in zip(groups, self._tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(code.ids, "<u4")
+            ends = (4 * (np.flatnonzero(self._ends[ids]) + 1)).tolist()
+            if len(ends) == len(group):
+                data = ids.tobytes()
+                out |= {p: data[a:b] for p, a, b in zip(group, [0, *ends[:-1]], ends, strict=True)}
+            else:
+                out |= self._single(group)
+        return out
+
+    def _single(self, words: list[str]) -> dict[str, bytes]:
+        codes = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return {w: np.array(code.ids, "<u4").tobytes() for w, code in zip(words, codes, strict=True)}
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         known, parts = self._words, self._parts
         ids = {w: known.get(w) for w in {w for words in split for w in words}}
-        cut = {w: _PART.findall(w) if _PLAIN.fullmatch(w) else [w] for w, code in ids.items() if code is None}
-        missing = list({p for of in cut.values() for p in of if p not in parts})
-        codes = self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        new = {p: np.array(code.ids, "<u4").tobytes() for p, code in zip(missing, codes, strict=True)}
+        unknown = [w for w, code in ids.items() if code is None]
+        cut = {w: _PART.findall(w.lower()) for w in unknown if _PLAIN.fullmatch(w)}
+        new = self._codes(list({p for of in cut.values() for p in of if p not in parts}))
+        ids |= self._single([w for w in unknown if w not in cut])
         if len(parts) < KNOWN_PARTS:
             parts |= new
         for word, of in cut.items():
             ids[word] = b"".join([parts[p] if p in parts else new[p] for p in of])
         if len(known) < KNOWN_WORDS:
-            known |= {w: ids[w] for w in cut}
+            known |= {w: ids[w] for w in unknown}
         for words in split:
             yield b"".join(map(ids.__getitem__, words))
 
@@ -99,8 +126,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
+            for at in range(0, batch.num_rows, CHUNK):
+                part = batch.slice(at, CHUNK)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 rows = []
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
