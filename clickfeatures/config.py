@@ -27,17 +27,11 @@ def day_micros(day: date) -> int:
 class SkewConfig:
     """Tuning for keys that hold a large share of the log.
 
-    ``hot_client_rows``: a client with more distinct log rows than this has its
-    previous-row fill split into one window partition per second of event
-    time, stitched back together at the boundaries.  At most
-    ``max_hot_clients`` such clients are split (the busiest ones); that bound
-    is what makes their list safe to broadcast.  ``expand_chunk`` bounds the
+    ``expand_chunk`` bounds the
     number of identical rows one task emits when weighted rows are expanded
     back into individual log rows.
     """
 
-    hot_client_rows: int = 1_000_000
-    max_hot_clients: int = 10_000
     expand_chunk: int = 4096
 
 
@@ -90,14 +84,6 @@ class RunConfig:
     def end_micros(self) -> int:
         return day_micros(self.end_day)
 
-    @property
-    def short_start_micros(self) -> int:
-        return day_micros(self.end_day - timedelta(days=self.short_window_days))
-
-    @property
-    def long_start_micros(self) -> int:
-        return day_micros(self.end_day - timedelta(days=self.long_window_days))
-
     @property
     def key(self) -> str:
         """Text that identifies everything that changes the cleaned log."""

@@ -47,10 +47,11 @@ def _iso_text_to_ts(text: Column) -> Column:
     """ISO text (already matched by ``ISO_TIME_PATTERN``) -> timestamp.
 
     Text without a zone gets ``Z`` appended, a bare date ``T00:00:00Z``, so
-    the cast never depends on the session time zone.  Past the ten date
+    the cast never depends on the session time zone; a time of hours and
+    minutes gets ``:00``, which the cast needs before a zone.  Past the ten date
     characters a zone is the only place a ``+``, ``-`` or ``Z`` can occur.
     """
-    trimmed = F.trim(text)
+    trimmed = F.regexp_replace(F.trim(text), r"^(.{10}[T ]\d{2}:\d{2})(?=$|[Z+-])", "$1:00")
     clock = F.substring(trimmed, 11, 64)
     has_zone = (F.instr(clock, "+") > 0) | (F.instr(clock, "-") > 0) | clock.endswith("Z")
     with_zone = (

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickfeatures.config import SkewConfig
-from clickfeatures.functions.ordering import int_div, nulls_last_key
-from clickfeatures.operators.skew import hot_keys, null_safe_key
+from clickfeatures.functions.ordering import nulls_last_key
+from clickfeatures.operators.ordered import in_order, row_before
+from clickfeatures.operators.skew import null_safe_key
 
 
 def fill_with_group_min(
@@ -87,65 +87,30 @@ def fill_from_previous(
     partition: str,
     order: Sequence[str],
     weight: str,
-    skew: SkewConfig = SkewConfig(),
 ) -> DataFrame:
     """Fill NULLs from the previous row of the same ``partition`` value.
 
     ``targets`` maps each source column to its output column.  Rows are
-    ordered by ``order`` ascending with NULLs last; it should start with the
-    event time and end with enough columns to make the order total.  A NULL
-    takes the previous row's *unfilled* value, looking back one row only, and
-    the first row of a partition has no donor.  NULL partition values form one
-    partition.
+    ordered by ``order`` ascending with NULLs last; it should end with enough
+    columns to make the order total.  A NULL takes the previous row's
+    *unfilled* value, looking back one row only, and the first row of a
+    partition has no donor.  NULL partition values form one partition.
 
     A weighted row of ``k`` copies stands for ``k`` adjacent identical rows:
     the first copy looks back at the previous distinct row and the other
     ``k - 1`` look back at an identical copy, so they keep their own value.
 
-    Partitions with more than ``skew.hot_client_rows`` rows are split into one
-    window partition per second of the first ordering column.  The last row of
-    every such slice is found by a map-side-combined aggregate, and a small
-    window over those slice ends hands each slice the value it must start
-    from.  That hand-over table is joined on the same keys the main window is
-    partitioned by, so the join adds no shuffle of the log.
+    The rows are stored in parts of one order over all partition values, and
+    each part is handed the last row of the part before it.  So any value may
+    span parts, and so may rows with one time.
     """
-    ts = order[0]
     srcs = list(targets)
-    key_isnull, key_val = f"_{partition}_isnull", f"_{partition}_key"
-    base = df.select("*", *null_safe_key(partition))
-
-    hot = hot_keys(base, [key_isnull, key_val], skew.hot_client_rows, skew.max_hot_clients)
-    hot = hot.withColumn("_hot", F.lit(True))
-    second = int_div(F.unix_micros(F.col(ts)), 1_000_000)
-    sub = F.when(F.col("_hot").isNull(), F.lit(-1).cast("bigint")).otherwise(
-        F.coalesce(second, F.lit(2**62).cast("bigint"))
-    )
-    tagged = base.join(F.broadcast(hot), [key_isnull, key_val], "left").withColumn("_slice", sub)
-
-    slice_keys = [key_isnull, key_val, "_slice"]
-    last_in_slice = (
-        tagged.where(F.col("_hot"))
-        .groupBy(*slice_keys)
-        .agg(
-            F.max_by(
-                F.struct(*[F.col(s).alias(f"c{i}") for i, s in enumerate(srcs)]),
-                nulls_last_key(*order),
-            ).alias("_last")
-        )
-    )
-    carry = last_in_slice.select(
-        *slice_keys,
-        F.lag("_last").over(Window.partitionBy(key_isnull, key_val).orderBy("_slice")).alias("_carry"),
-    )
-    joined = tagged.join(carry.hint("shuffle_hash"), slice_keys, "left")
-
-    w = Window.partitionBy(*slice_keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    is_first = F.lag(F.lit(1)).over(w).isNull()
-    prev = {
-        s: F.when(is_first, F.col("_carry").getField(f"c{i}")).otherwise(F.lag(s).over(w))
-        for i, s in enumerate(srcs)
-    }
-    lagged = joined.select(*df.columns, *[prev[s].alias(f"_prev{i}") for i, s in enumerate(srcs)])
+    place = [nulls_last_key(partition, *order)]
+    ordered = in_order(df, place, "client-order")
+    row = F.struct(F.col(partition).alias("key"), *[F.col(s).alias(f"c{i}") for i, s in enumerate(srcs)])
+    before = row_before(ordered, place, row, "_before")
+    same = F.col("_before").isNotNull() & F.col("_before.key").eqNullSafe(F.col(partition))
+    lagged = before.select(*df.columns, *[F.when(same, F.col(f"_before.c{i}")).alias(f"_prev{i}") for i in range(len(srcs))])
 
     # Split each weighted row into its first copy and the remaining copies.
     first_copy = F.struct(

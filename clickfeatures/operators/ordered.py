@@ -39,3 +39,16 @@ def last_before(ordered: DataFrame, order: list[Column | str], values: dict[str,
     seen = ordered.withColumns({n: F.last(v, ignorenulls=True).over(here) for n, v in values.items()})
     out = seen.join(F.broadcast(handed), PART, "left")
     return out.withColumns({n: F.coalesce(n, f"_from_{n}") for n in values}).drop(*[f"_from_{n}" for n in values])
+
+
+def row_before(ordered: DataFrame, order: list[Column | str], row: Column, out: str) -> DataFrame:
+    """Add ``row`` (a struct) of the row right before each; NULL for the first of all.
+
+    ``ordered`` comes from :func:`in_order` with the same ``order``.
+    """
+    here = Window.partitionBy(PART).orderBy(*order)
+    ends = ordered.groupBy(PART).agg(F.max_by(row, F.struct(*order)).alias("_end"))
+    # One row per part: small enough for one task and for every task to hold.
+    handed = ends.select(PART, F.lag("_end").over(Window.orderBy(PART)).alias("_handed"))
+    seen = ordered.withColumn(out, F.lag(row).over(here)).join(F.broadcast(handed), PART, "left")
+    return seen.withColumn(out, F.coalesce(out, "_handed")).drop("_handed", PART)

@@ -21,10 +21,6 @@ def _w(df: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in df.columns else F.lit(1).cast("bigint")
 
 
-def _count_if(cond: Column, w: Column) -> Column:
-    return F.coalesce(F.sum(F.when(cond, w)), F.lit(0)).cast("bigint")
-
-
 def daily_active_users(clean: DataFrame, listed_ids: DataFrame) -> DataFrame:
     """Per UTC day: distinct users, distinct listed users, events."""
     per_user_day = clean.groupBy(utc_date(VISIT_TS).alias("day"), USER).agg(F.sum(_w(clean)).alias("n"))

@@ -27,7 +27,7 @@ from clickfeatures.config import RunConfig
 from clickfeatures.functions import fold_case_expr, parse_visit_time
 from clickfeatures.operators.impute import fill_from_previous, fill_with_group_min, fill_with_group_mode
 from clickfeatures.operators.normalize import filter_date_range
-from clickfeatures.operators.skew import collapse_copies, expand_weighted, spread_scan
+from clickfeatures.operators.skew import collapse_copies, expand_weighted
 from clickfeatures.session import materialize
 from clickfeatures.schema import (
     ACTIVITY,
@@ -64,13 +64,10 @@ PRODUCT_PREV = "_product_previous"
 def weighted_log(logs: DataFrame, fold_product: bool = True) -> DataFrame:
     """The nine raw columns with identical rows merged into one (``copies``).
 
-    The merge is an aggregate over every column, so all later steps read its
-    output and the raw log is scanned once, whichever columns each step uses.
-    Its partial aggregation collapses groups of copies before they are
-    shuffled.  With ``fold_product`` the product id is lower-cased first, so
+    Partial aggregation collapses groups of copies before they are shuffled.  With ``fold_product`` the product id is lower-cased first, so
     spellings that differ only in case merge too.
     """
-    df = spread_scan(logs.select(*LOG_COLUMNS))
+    df = logs.select(*LOG_COLUMNS)
     if fold_product:
         df = df.withColumn(PRODUCT, fold_case_expr(PRODUCT))
     return collapse_copies(df, COPIES)
@@ -96,7 +93,7 @@ def impute_visit_time(logs: DataFrame, keep_scratch: bool = False) -> DataFrame:
 
 def in_range_weighted(logs: DataFrame, config: RunConfig, keep_scratch: bool = False) -> DataFrame:
     """Time-imputed, in-range rows, product lower-cased, copies merged."""
-    return range_of_time_filled(impute_visit_time(weighted_log(logs), keep_scratch), config)
+    return range_of_time_filled(impute_visit_time(logs.select(*LOG_COLUMNS), keep_scratch), config)
 
 
 def range_of_time_filled(time_filled: DataFrame, config: RunConfig) -> DataFrame:
@@ -111,7 +108,7 @@ def range_of_time_filled(time_filled: DataFrame, config: RunConfig) -> DataFrame
 
 def fill_previous_values(df: DataFrame, config: RunConfig, targets: dict[str, str]) -> DataFrame:
     """Previous-row fill of ``targets`` (source -> output) within each client."""
-    return fill_from_previous(df, targets, CLIENT, CLIENT_EVENT_ORDER, COPIES, config.skew)
+    return fill_from_previous(df, targets, CLIENT, CLIENT_EVENT_ORDER, COPIES)
 
 
 def clean_logs_weighted(
@@ -121,7 +118,7 @@ def clean_logs_weighted(
     checkpoint: bool = True,
 ) -> DataFrame:
     """The cleaned log in weighted form: ``CLEAN_COLUMNS`` plus ``copies``."""
-    time_filled = impute_visit_time(weighted_log(logs), keep_scratch)
+    time_filled = impute_visit_time(logs.select(*LOG_COLUMNS), keep_scratch)
     return clean_time_filled(time_filled, config, keep_scratch, checkpoint)
 
 

@@ -29,6 +29,7 @@ from clickfeatures.schema import (
     USER,
     VISIT_TS,
 )
+from clickfeatures.session import materialize
 from clickfeatures.sources.tables import read_users, read_visitor_logs
 
 DEFAULT = RunConfig()
@@ -70,14 +71,14 @@ def fill_time_by_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _activity_previous_weighted(spark: SparkSession, folder: str) -> DataFrame:
-    df = cleaning.in_range_weighted(read_visitor_logs(spark, folder), DEFAULT)
-    df = cleaning.fill_previous_values(df, DEFAULT, {ACTIVITY: ACTIVITY_FILLED})
+    df = materialize(cleaning.in_range_weighted(read_visitor_logs(spark, folder), DEFAULT), "in-range-log")
+    df = materialize(cleaning.fill_previous_values(df, DEFAULT, {ACTIVITY: ACTIVITY_FILLED}), "previous-filled-log")
     return df.withColumn(PRODUCT_FILLED, F.col(PRODUCT))
 
 
 def _product_previous_weighted(spark: SparkSession, folder: str) -> DataFrame:
-    df = cleaning.in_range_weighted(read_visitor_logs(spark, folder), DEFAULT)
-    df = cleaning.fill_previous_values(df, DEFAULT, {PRODUCT: PRODUCT_FILLED})
+    df = materialize(cleaning.in_range_weighted(read_visitor_logs(spark, folder), DEFAULT), "in-range-log")
+    df = materialize(cleaning.fill_previous_values(df, DEFAULT, {PRODUCT: PRODUCT_FILLED}), "previous-filled-log")
     return df.withColumn(ACTIVITY_FILLED, F.col(ACTIVITY))
 
 

@@ -38,6 +38,11 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_dir(spark), "work", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def kept_dir(spark: SparkSession, purpose: str) -> str:
+    """The folder for results that later runs of the session may use again."""
+    return os.path.join(checkpoint_dir(spark), "kept", purpose)
+
+
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Store ``df`` as a Parquet table in the shared folder and read it back.
 

@@ -41,15 +41,18 @@ from clickfeatures.streaming.batches import compact, latest_per_key, read_batche
 LOG_SCHEMA = ", ".join(f"{c} string" for c in LOG_COLUMNS)
 
 
-def log_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """The raw log as a stream of appended Parquet files."""
-    return (
-        spark.readStream.schema(LOG_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-        .select(*LOG_COLUMNS)
-    )
+def log_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The raw log as a stream of appended Parquet files.
+
+    ``path`` is the folder that files are added to, or a single file.  A batch
+    takes all new files unless ``files_per_batch`` limits it.
+    """
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = path.rstrip("/")
+    # As a pattern that only matches itself, the path may name a single file too.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]").select(*LOG_COLUMNS)
 
 
 def normalized_in_range(stream: DataFrame, config: RunConfig) -> DataFrame:

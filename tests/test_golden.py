@@ -13,7 +13,7 @@ from tests.fixtures import EXPECTED_FEATURES, logs_df, users_df
 
 # The normal plan, and one that splits every client per second and expands
 # every weighted row in pieces of one, so both skew paths are exercised.
-CONFIGS = [RunConfig(), RunConfig(skew=SkewConfig(hot_client_rows=0, max_hot_clients=100, expand_chunk=1))]
+CONFIGS = [RunConfig(), RunConfig(skew=SkewConfig(expand_chunk=1))]
 
 
 @pytest.mark.parametrize("config", CONFIGS, ids=["plain", "split"])

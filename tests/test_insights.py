@@ -127,7 +127,7 @@ def test_stream_resumes_without_double_counting(spark, sf001):
             shutil.copy(os.path.join(src, "d2", f), os.path.join(stream_dir, "b-" + f))
     streaming.stream_activity_counts(streaming.log_stream(spark, stream_dir), config, changes, ckpt)
     got = sorted(map(tuple, streaming.activity_counts_view(spark, changes).collect()))
-    streaming.stream_activity_counts(streaming.log_stream(spark, f"{sf001}", "visitor_logs.parquet"), config,
+    streaming.stream_activity_counts(streaming.log_stream(spark, f"{sf001}/visitor_logs.parquet"), config,
                                      f"{run}/all", f"{run}/all-ckpt")
     expected = sorted(map(tuple, streaming.activity_counts_view(spark, f"{run}/all").collect()))
     assert got == expected
@@ -155,7 +155,7 @@ def test_streamed_features_survive_compaction(spark, sf001):
     config = RunConfig()
     products, oses = f"{run}/products", f"{run}/os"
     streaming.stream_feature_partials(
-        streaming.log_stream(spark, sf001, "visitor_logs.parquet"), config, products, oses, f"{run}/ckpt"
+        streaming.log_stream(spark, f"{sf001}/visitor_logs.parquet"), config, products, oses, f"{run}/ckpt"
     )
     before = sorted(map(tuple, streaming.streamed_features_view(spark, users, config, products, oses).collect()))
     streaming.compact_feature_partials(spark, products, oses)

@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from clickfeatures.config import SkewConfig
 from clickfeatures.operators.impute import fill_from_previous, fill_with_group_min, fill_with_group_mode
 from clickfeatures.operators.skew import collapse_copies, expand_weighted
 
@@ -41,10 +40,10 @@ def test_group_min_groups_nulls_and_cascades(spark):
     )
 
 
-def _lag_fill(spark, rows, skew):
+def _lag_fill(spark, rows):
     df = spark.createDataFrame(rows, "client string, ts timestamp, a string")
     df = collapse_copies(df, "copies")
-    out = fill_from_previous(df, {"a": "a_filled"}, "client", ["ts", "a"], "copies", skew)
+    out = fill_from_previous(df, {"a": "a_filled"}, "client", ["ts", "a"], "copies")
     return sorted(
         ((r.client or "", r.ts, r.a or "", r.a_filled or "") for r in expand_weighted(out, "copies", 2).collect())
     )
@@ -69,13 +68,12 @@ def test_previous_row_looks_back_one_row_only(spark):
         ("c", T(2018, 5, 1, 0, 0, 3), "", ""),
         ("d", T(2018, 5, 1), "", ""),
     ]
-    assert _lag_fill(spark, rows, SkewConfig()) == expected
-    assert _lag_fill(spark, rows, SkewConfig(hot_client_rows=0, max_hot_clients=10)) == expected
+    assert _lag_fill(spark, rows) == expected
 
 
 def test_copies_take_one_fill(spark):
     rows = [("c", T(2018, 5, 1, 0, 0, 1), "x")] + [("c", T(2018, 5, 1, 0, 0, 2), None)] * 5
-    got = _lag_fill(spark, rows, SkewConfig(hot_client_rows=0, max_hot_clients=10))
+    got = _lag_fill(spark, rows)
     assert sorted(r[3] for r in got) == ["", "", "", "", "x", "x"]
 
 
