@@ -49,6 +49,6 @@ def row_before(ordered: DataFrame, order: list[Column | str], row: Column, out:
     here = Window.partitionBy(PART).orderBy(*order)
     ends = ordered.groupBy(PART).agg(F.max_by(row, F.struct(*order)).alias("_end"))
     # One row per part: small enough for one task and for every task to hold.
-    handed = ends.select(PART, F.lag("_end").over(Window.orderBy(PART)).alias("_handed"))
+    handed = materialize(ends.select(PART, F.lag("_end").over(Window.orderBy(PART)).alias("_handed")), "handed-over")
     seen = ordered.withColumn(out, F.lag(row).over(here)).join(F.broadcast(handed), PART, "left")
     return seen.withColumn(out, F.coalesce(out, "_handed")).drop("_handed", PART)
