@@ -20,7 +20,7 @@ def approx_distinct_products(clean: DataFrame, config: RunConfig, rsd: float = 0
     """Per user: estimated distinct products of the long window (HyperLogLog++).
 
     Each user's sketch has a fixed size set by ``rsd``; small counts are
-    counted exactly by the sketch's sparse mode.
+    nearly always exact.
     """
     return (
         clean.where(F.col(USER).isNotNull() & in_long_window(config))
