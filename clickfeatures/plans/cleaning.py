@@ -61,18 +61,6 @@ ACTIVITY_PREV = "_activity_previous"
 PRODUCT_PREV = "_product_previous"
 
 
-def weighted_log(logs: DataFrame, fold_product: bool = True) -> DataFrame:
-    """The nine raw columns with identical rows merged into one (``copies``).
-
-    Partial aggregation collapses groups of copies before they are shuffled.  With ``fold_product`` the product id is lower-cased first, so
-    spellings that differ only in case merge too.
-    """
-    df = logs.select(*LOG_COLUMNS)
-    if fold_product:
-        df = df.withColumn(PRODUCT, fold_case_expr(PRODUCT))
-    return collapse_copies(df, COPIES)
-
-
 def impute_visit_time(logs: DataFrame, keep_scratch: bool = False) -> DataFrame:
     """Log rows -> plus ``visit_ts``, missing times filled.
 
