@@ -6,9 +6,11 @@ suffixes whose string may occur twice are sorted, a bucket at a time:
 1. Each string has an anchor, the short substring in it with the smallest hash.
    Equal strings have equal anchors at equal places, so strings whose anchor
    occurs once in the corpus are unique, and only anchors are shuffled.
-2. Neighbouring strings with one anchor travel as one slice of text to the
-   bucket of that anchor.  There, equal slices are next to each other, and all
-   but the first are repeats as a whole.
+2. Neighbouring strings with one anchor are one slice of text.  Of equal slices
+   all but the first are repeats as a whole.  Each task finds those that it has
+   itself, and sends only first ones to the bucket of their anchor.  Around an
+   anchor that very many texts have, strings travel on their own, each to its
+   own bucket.
 3. The suffixes of the remaining slices are sorted with the ranks of a
    difference cover, which puts equal strings side by side.
 
@@ -33,6 +35,8 @@ from clickfeatures.session import materialize
 ANCHOR = 32
 #: Slices whose suffixes are sorted together, in bytes.
 SORTED_BYTES = 4 << 20
+#: An anchor in more places than this has no common bucket, as its slices could exceed SORTED_BYTES.
+CROWDED = SORTED_BYTES // 200
 _SEGMENT = 1 << 18
 
 
@@ -43,7 +47,7 @@ def _anchors(data: np.ndarray, length: int) -> np.ndarray:
     low = np.uint64(2 * _SEGMENT - 1)
     for at in range(0, n, _SEGMENT):
         part = data[at : at + _SEGMENT + length - 1]
-        least = (_anchor_hashes(part, np.arange(len(part) - ANCHOR + 1)) & ~low) | np.arange(len(part) - ANCHOR + 1, dtype=np.uint64)
+        least = (_hashes(part, np.arange(len(part) - ANCHOR + 1), ANCHOR) & ~low) | np.arange(len(part) - ANCHOR + 1, dtype=np.uint64)
         size = 1
         while 2 * size <= width:
             least = np.minimum(least[:-size], least[size:])
@@ -54,9 +58,10 @@ def _anchors(data: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-def _anchor_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+def _hashes(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each position."""
     words, out = words_at(data), np.zeros(len(at), np.uint64)
-    for i in range(0, ANCHOR, 8):
+    for i in sorted({*range(0, size - 7, 8), size - 8}):
         out = (out ^ words[at + i]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
     return mix(out)
@@ -73,53 +78,87 @@ def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray
 
 
 def _anchor_rows(length: int):
-    """(anchor, text_key, again): each text's different anchors, and whether the text has it in several places."""
+    """(anchor, text_key, times): each text's different anchors, and in how many places it has them."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("text_key").to_numpy()
             for first, data, bounds in chunks(batch.column("text")):
                 text, _, _, at = _runs(data, bounds, length)
-                anchors = _anchor_hashes(data, at)
+                anchors = _hashes(data, at, ANCHOR)
                 order = np.lexsort((anchors, text))
                 anchors, text = anchors[order], text[order]
                 new = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])]) if len(at) else order
-                again = np.diff(np.r_[new, len(at)]) > 1
-                columns = [anchors[new].view(np.int64), keys[first + text[new]], again]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "text_key", "again"])
+                times = np.diff(np.r_[new, len(at)]).astype(np.int32)
+                columns = [anchors[new].view(np.int64), keys[first + text[new]], times]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "text_key", "times"])
 
     return rows
 
 
+_SLICES = "anchor long, slice binary, first_id long, text_key long, start long, stop long"
+
+
+def _batch(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    names = [c.split()[0] for c in _SLICES.split(", ")]
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names)
+
+
+def _first_slices(raw: bytes, at: np.ndarray, ids: np.ndarray, keys: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[pa.Array, np.ndarray, pa.RecordBatch]:
+    """The slice of each row, whether it is the first such slice, and the spans of those that aren't.
+
+    Rows are in the order of the corpus; ``at`` is a slice's place in ``raw``.
+    Spans have no slice, and their text's key in place of an anchor.
+    """
+    slices = pa.array([raw[a:b] for a, b in zip(at.tolist(), (at + size).tolist(), strict=True)], pa.binary())
+    codes = slices.dictionary_encode().indices.to_numpy()  # numbered as they appear
+    new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    joined = np.zeros(len(at), bool)  # with the span before
+    joined[1:] = ~new[1:] & ~new[:-1] & (keys[1:] == keys[:-1]) & (ids[1:] == ids[:-1]) & (start[1:] <= (start + size)[:-1])
+    a, b = np.flatnonzero(~new & ~joined), np.flatnonzero(~new & ~np.r_[joined, False][1:])
+    return slices, new, _batch(keys[a], pa.nulls(len(a), pa.binary()), ids[a], keys[a], start[a], (start + size)[b])
+
+
 def _slices(length: int):
-    """The slice of text that holds each run whose anchor is in the list ``anchors``."""
+    """Slices whose anchor is in the list ``anchors``: the first of equal ones, and spans of the others.
+
+    Where the anchor is in the list ``crowded`` too, the slice is taken apart.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, ids = batch.column("text_key").to_numpy(), batch.column("first_id").to_numpy()
-            lists = batch.column("anchors")
+            all_keys, all_ids = batch.column("text_key").to_numpy(), batch.column("first_id").to_numpy()
             for first, data, bounds in chunks(batch.column("text")):
-                text, start, n, at = _runs(data, bounds, length)
-                anchors = _anchor_hashes(data, at).view(np.int64)
-                kept = np.isin(anchors, lists.slice(first, len(bounds) - 1).flatten().to_numpy())
-                text, start, n, anchors = text[kept], start[kept], n[kept], anchors[kept]
-                raw = data.tobytes()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(anchors),
-                        pa.array([raw[a:b] for a, b in zip(start.tolist(), (start + n + length - 1).tolist(), strict=True)], pa.binary()),
-                        pa.array(ids[first + text]),
-                        pa.array(keys[first + text]),
-                        pa.array((start - bounds[text]).astype(np.int64)),
-                    ],
-                    names=["anchor", "slice", "first_id", "text_key", "start"],
-                )
+                text, at, n, anchor = _runs(data, bounds, length)
+                anchor = _hashes(data, anchor, ANCHOR).view(np.int64)
+                listed, crowded = (np.isin(anchor, batch.column(c).slice(first, len(bounds) - 1).flatten().to_numpy()) for c in ("anchors", "crowded"))
+                order = np.lexsort((at, all_keys[first + text], all_ids[first + text]))
+                order = order[listed[order]]
+                if not len(order):
+                    continue
+                raw, text, at, n, anchor = data.tobytes(), text[order], at[order], n[order], anchor[order]
+                ids, keys, start, size = all_ids[first + text], all_keys[first + text], at - bounds[text], n + length - 1
+                slices, new, spans = _first_slices(raw, at, ids, keys, start, size)
+                yield spans
+                whole, apart = new & ~crowded[order], np.flatnonzero(new & crowded[order])
+                yield _batch(anchor[whole], slices.filter(pa.array(whole)), ids[whole], keys[whole], start[whole], (start + size)[whole])
+                if len(apart):
+                    of = np.repeat(apart, n[apart])
+                    within = np.arange(len(of)) - np.repeat(np.cumsum(n[apart]) - n[apart], n[apart])
+                    at, ids, keys, start = at[of] + within, ids[of], keys[of], start[of] + within
+                    strings, new, spans = _first_slices(raw, at, ids, keys, start, np.full(len(of), length))
+                    yield spans
+                    bucket = _hashes(data, at[new], length).view(np.int64)
+                    yield _batch(bucket, strings.filter(pa.array(new)), ids[new], keys[new], start[new], start[new] + length)
 
     return rows
 
 
 def _repeats(length: int):
-    """(text_key, start, stop) of strings that have started before, from slices sorted by anchor and content."""
+    """(text_key, start, stop) of strings that have started before, from slices sorted by anchor and content.
+
+    Rows without a slice are such spans already.
+    """
 
     def spans(keys: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(starts), pa.array(stops)], names=["text_key", "start", "stop"])
@@ -128,14 +167,17 @@ def _repeats(length: int):
         held: list[tuple] = []  # the first of each slice, with whole anchors
         since, size, anchor, last = 0, 0, None, (None, None)
         for batch in batches:
+            known = pc.is_null(batch.column("slice"))
+            yield batch.filter(known).select(["text_key", "start", "stop"])
+            batch = batch.filter(pc.invert(known))
+            if not batch.num_rows:
+                continue
             anchors, slices = batch.column("anchor").to_numpy(), batch.column("slice")
             same = np.r_[(anchors[0], slices[0].as_py()) == last, anchors[1:] == anchors[:-1]]
             same[1:] &= pc.equal(slices[1:], slices[:-1]).to_numpy(zero_copy_only=False)
             last = anchors[-1], slices[-1].as_py()
             if same.any():  # as a whole a repeat of the first such slice
-                starts = batch.column("start").to_numpy()[same]
-                sizes = pc.binary_length(slices).to_numpy()[same]
-                yield spans(batch.column("text_key").to_numpy()[same], starts, starts + sizes)
+                yield batch.filter(pa.array(same)).select(["text_key", "start", "stop"])
             firsts = batch.filter(pa.array(~same))
             for row in zip(*(firsts.column(c).to_pylist() for c in ("anchor", "slice", "first_id", "text_key", "start")), strict=True):
                 if row[0] != anchor:
@@ -197,7 +239,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(out, schema)
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, crowded: int = CROWDED) -> DataFrame:
     """What each document loses if strings of ``length`` bytes stay only where they start first.
 
     First means in the document with the smallest doc_id, and there at the
@@ -206,7 +248,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     holds the remaining bytes, which may cut a character in two, and is NULL
     where nothing is removed.  NULL texts count as empty; NULL ids come first.
     Rows with the same id and text have the same result.  ``length`` is at
-    least 40.
+    least 40.  Strings around an anchor in more than ``crowded`` places are
+    compared apart from each other; the result is the same with any number.
     """
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", F.xxhash64(text, F.md5(text)).alias("text_key"), text.alias("text"))
@@ -219,16 +262,19 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     )
     firsts = texts.groupBy("text_key").agg(F.min("order_id").alias("first_id"))
 
-    anchors = keyed.where(F.octet_length("text") >= length).mapInArrow(_anchor_rows(length), "anchor long, text_key long, again boolean")
+    anchors = keyed.where(F.octet_length("text") >= length).mapInArrow(_anchor_rows(length), "anchor long, text_key long, times int")
     of = Window.partitionBy("anchor")
-    twice = F.max("again").over(of) | (F.min("text_key").over(of) != F.max("text_key").over(of))
-    shared = anchors.withColumn("shared", twice).where("shared")
-    lists = materialize(shared.groupBy("text_key").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
+    twice = (F.max("times").over(of) > 1) | (F.min("text_key").over(of) != F.max("text_key").over(of))
+    shared = anchors.withColumns({"shared": twice, "crowded": F.sum("times").over(of) > crowded}).where("shared")
+    lists = materialize(
+        shared.groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded")),
+        "shared-anchors",
+    )
 
     wanted = lists.join(firsts, "text_key")
     found = keyed.withColumn("first_id", order).join(wanted, ["text_key", "first_id"]).dropDuplicates(["text_key", "first_id"])
-    affected = materialize(found.select("text_key", "first_id", "anchors", "text"), "texts-with-shared-anchors")
-    sliced = affected.mapInArrow(_slices(length), "anchor long, slice binary, first_id long, text_key long, start long")
+    affected = materialize(found.select("text_key", "first_id", "anchors", "crowded", "text"), "texts-with-shared-anchors")
+    sliced = affected.mapInArrow(_slices(length), _SLICES)
     repeats = (
         sliced.repartition("anchor")
         .sortWithinPartitions("anchor", "slice", "first_id", "text_key", "start")

@@ -119,8 +119,9 @@ def test_similar_documents_of_a_large_group(spark, monkeypatch):
     assert {(r.class_id, r.links) for r in similar.similar_classes(df).collect()} == {(0, 1299)}
 
 
-def test_repeated_substrings(docs, rows):
-    got = {(r.doc_id, r.text_sha256): r for r in substrings.remove_repeats(docs).collect()}
+@pytest.mark.parametrize("crowded", [1, 3, substrings.CROWDED])
+def test_repeated_substrings(docs, rows, crowded):
+    got = {(r.doc_id, r.text_sha256): r for r in substrings.remove_repeats(docs, crowded=crowded).collect()}
     seen = set()
     for i, text in sorted(dict.fromkeys(rows), key=lambda r: -1 if r[0] is None else r[0]):
         data = (text or "").encode()
