@@ -21,6 +21,10 @@ from clickfeatures.session import materialize
 
 #: Digests in a bucket, on average: what one task holds to build a filter.
 BUCKET_DIGESTS = 500_000
+#: Up to so many digests that both sides have (some 40 bytes each) are sent to
+#: every task, which then shuffles the texts of those alone.  Beyond that, texts
+#: and digests are both shuffled.
+SENT_DIGESTS = 1_000_000
 
 
 def text_digest(text: Column) -> Column:
@@ -106,12 +110,13 @@ def group_copies(snapshot: DataFrame, incoming: DataFrame) -> DataFrame:
         ),
         "digests-in-both",
     )
+    few = exact.count() <= SENT_DIGESTS
     texts = {}
     for name, docs in (("old", snapshot), ("new", incoming)):
         own = docs.select(F.col("doc_id").alias(f"{name}_id"), F.coalesce("text", F.lit("")).alias(name))
         wanted = exact.select(F.col(f"{name}_id").alias("id"), F.col("digest").alias("of"))
         texts[name] = own.join(
-            wanted, F.col(f"{name}_id").eqNullSafe(F.col("id")) & (text_digest(F.col(name)) == F.col("of"))
+            F.broadcast(wanted) if few else wanted, F.col(f"{name}_id").eqNullSafe(F.col("id")) & (text_digest(F.col(name)) == F.col("of"))
         ).select(F.col("of").alias("digest"), name)
     equal = texts["old"].join(texts["new"], "digest").where("old = new").select("digest").distinct()
 

@@ -60,7 +60,9 @@ def _empty(docs):
     return docs.where("false")
 
 
-def test_exact_copies(docs, rows):
+@pytest.mark.parametrize("sent", [0, exact_copies.SENT_DIGESTS])
+def test_exact_copies(docs, rows, monkeypatch, sent):
+    monkeypatch.setattr(exact_copies, "SENT_DIGESTS", sent)
     got = exact_copies.group_copies(docs.where("doc_id < 5"), docs.where("doc_id >= 5 OR doc_id IS NULL")).collect()
     groups = {}
     for i, t in rows:
