@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +19,17 @@ def _w(df: DataFrame) -> Column:
 
 
 def approx_distinct_products(clean: DataFrame, config: RunConfig, rsd: float = 0.02) -> DataFrame:
-    """Per user: estimated distinct products of the long window (HyperLogLog++).
+    """Per user: estimated distinct products of the long window (HyperLogLog).
 
-    Each user's sketch has a fixed size set by ``rsd``; small counts are
-    nearly always exact.
+    A sketch grows with its count up to a size set by ``rsd``, so users with
+    few products, nearly all of them, cost a few bytes and get exact counts.
     """
+    log_size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    products = F.hll_sketch_estimate(F.hll_sketch_agg(PRODUCT_FILLED, log_size))
     return (
         clean.where(F.col(USER).isNotNull() & in_long_window(config))
         .groupBy(USER)
-        .agg(F.approx_count_distinct(PRODUCT_FILLED, rsd).cast("bigint").alias(PRODUCTS_15D))
+        .agg(F.coalesce(products, F.lit(0)).cast("bigint").alias(PRODUCTS_15D))
     )
 
 

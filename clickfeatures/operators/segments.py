@@ -2,7 +2,8 @@
 
 The eight features become a numeric vector: the five counts and the tenure
 (missing tenure as 0 plus a flag), whether a most-viewed and a recently viewed
-product exist, and the most active OS as a one-hot code.  Model fitting and
+product exist, and the most active OS, hashed to one of ``OS_SLOTS`` places, as
+it is free text with any number of values.  Model fitting and
 scoring run as distributed Spark ML jobs; only model coefficients reach the
 driver.
 """
@@ -13,8 +14,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
+    FeatureHasher,
     IndexToString,
-    OneHotEncoder,
     StandardScaler,
     StringIndexer,
     StringIndexerModel,
@@ -37,6 +38,7 @@ from clickfeatures.schema import (
     VINTAGE,
 )
 
+OS_SLOTS = 128
 NUMERIC = ["f_days", "f_products", "f_vintage", "f_vintage_missing", "f_viewed", "f_recent", "f_pageloads", "f_clicks"]
 
 
@@ -59,8 +61,7 @@ def feature_vectors_input(features: DataFrame, config: RunConfig) -> DataFrame:
 
 def _vector_stages() -> list:
     return [
-        StringIndexer(inputCol="f_os", outputCol="f_os_index", handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=["f_os_index"], outputCols=["f_os_vec"], handleInvalid="keep"),
+        FeatureHasher(inputCols=["f_os"], outputCol="f_os_vec", numFeatures=OS_SLOTS),
         VectorAssembler(inputCols=[*NUMERIC, "f_os_vec"], outputCol="f_raw"),
         StandardScaler(inputCol="f_raw", outputCol="features", withMean=True, withStd=True),
     ]

@@ -1,6 +1,17 @@
 """DuckDB SQL that states what the data-quality queries return."""
 
-from clickfeatures.plans.cleaning_sql import END, ISO_RE, NORMALIZED_LOG_SQL, RAW, START
+from clickfeatures.plans.cleaning_sql import (
+    END,
+    FILL_ACTIVITY_PREVIOUS_SQL,
+    FILL_PRODUCT_PREVIOUS_SQL,
+    ISO_RE,
+    NORMALIZED_LOG_SQL,
+    RAW,
+    START,
+    TIME_BY_CLIENT_PRODUCT_SQL,
+    TIME_BY_USER_SQL,
+    with_clean,
+)
 
 DUPLICATE_LOG_ROWS_SQL = (
     "SELECT " + RAW + ", count(*) AS copies FROM visitor_logs GROUP BY ALL HAVING count(*) >= 2"
@@ -52,3 +63,17 @@ VALIDATE_RUN_PARAMS_SQL = (
     "SELECT run_id, start_day, end_day, coalesce(start_day IS NOT NULL AND end_day IS NOT NULL "
     "AND start_day <= end_day, false) AS valid FROM (" + VALIDATE_RUN_PARAMS_SQL + ")"
 )
+
+# What each cleaning step did: differences between the steps' numbers of values.
+IMPUTATION_AUDIT_SQL = with_clean(
+    "SELECT unnest(['rows_in', 'time_client_product', 'time_user', 'time_missing', 'out_of_range', 'rows_kept', "
+    "'activity_previous', 'product_previous', 'activity_mode', 'product_mode', 'activity_missing', 'product_missing']) AS step, "
+    "unnest([raw.n, by_client.t - raw.t, by_user.t - by_client.t, raw.n - by_user.t, by_user.t - done.n, done.n, "
+    "act.filled - act.given, prod.filled - prod.given, done.a - act.filled, done.p - prod.filled, done.n - done.a, done.n - done.p]) AS count "
+    "FROM (SELECT count(*) AS n, count(visit_ts) AS t FROM (" + NORMALIZED_LOG_SQL + ")) raw, "
+    "(SELECT count(visit_ts) AS t FROM (" + TIME_BY_CLIENT_PRODUCT_SQL + ")) by_client, "
+    "(SELECT count(visit_ts) AS t FROM (" + TIME_BY_USER_SQL + ")) by_user, "
+    "(SELECT count(activity_filled) AS filled, count(Activity) AS given FROM (" + FILL_ACTIVITY_PREVIOUS_SQL + ")) act, "
+    "(SELECT count(product_filled) AS filled, count(ProductID) AS given FROM (" + FILL_PRODUCT_PREVIOUS_SQL + ")) prod, "
+    "(SELECT count(*) AS n, count(activity_filled) AS a, count(product_filled) AS p FROM clean) done"
+)

@@ -72,8 +72,7 @@ def compact(spark: SparkSession, root: str, schema: str, merge) -> int | None:
     """Store ``merge(all rows so far)`` as a snapshot; returns the batch id it covers.
 
     ``merge`` must give the same result on the snapshot plus later batches as
-    on all batches: ``latest_per_key`` for update changelogs, re-aggregation
-    for additive partials.
+    on all batches, as sums, maxima and other partial aggregates do.
     """
     rows = read_batches(spark, root, schema)
     upto = rows.agg(F.max("batch_id").alias("m")).collect()[0].m
@@ -82,10 +81,3 @@ def compact(spark: SparkSession, root: str, schema: str, merge) -> int | None:
     merged = merge(rows).withColumn("batch_id", F.lit(upto).cast("bigint"))
     merged.write.parquet(f"{root}/snapshot={upto:012d}/attempt-{uuid.uuid4().hex}")
     return upto
-
-
-def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the highest batch id for every key (update-mode changelog)."""
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

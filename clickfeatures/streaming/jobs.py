@@ -36,7 +36,7 @@ from clickfeatures.schema import (
     VINTAGE,
     VISIT_TS,
 )
-from clickfeatures.streaming.batches import compact, latest_per_key, read_batches, write_batch
+from clickfeatures.streaming.batches import compact, read_batches, write_batch
 
 LOG_SCHEMA = ", ".join(f"{c} string" for c in LOG_COLUMNS)
 
@@ -93,31 +93,36 @@ def stream_clean_rows(
     return _start(writer, trigger, wait)
 
 
-def _stream_changes(aggregated: DataFrame, changes: str, checkpoint: str, trigger: dict | None, wait: bool):
-    writer = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, changes, batch_id))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _start(writer, trigger, wait)
+def _stream_partials(rows: DataFrame, count, changes: str, checkpoint: str, trigger: dict | None, wait: bool):
+    """Store ``count(batch)`` of every micro-batch; nothing is kept between batches."""
+    writer = rows.writeStream.foreachBatch(lambda df, batch_id: write_batch(count(df), changes, batch_id))
+    return _start(writer.option("checkpointLocation", checkpoint), trigger, wait)
+
+
+def _added(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the sum of its counts in all batches."""
+    counts = [c for c in partials.columns if c not in keys and c != "batch_id"]
+    return partials.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
 
 
 def stream_activity_counts(
     stream: DataFrame, config: RunConfig, changes: str, checkpoint: str, trigger: dict | None = None, wait: bool = True
 ):
-    """Keep per-(user, day) page loads, clicks and events in a changelog.
+    """Store each batch's per-(user, day) page loads, clicks and events.
 
-    No watermark: a row is counted however late it arrives, so the state
-    holds one entry per (user, day) seen, the size of the result itself.
+    Readers add them up, so a row counts however late it arrives.
     """
     act = F.col(ACTIVITY)
+
+    def count(df: DataFrame) -> DataFrame:
+        return df.groupBy(USER, utc_date(VISIT_TS).alias("day")).agg(
+            F.count(F.when(act == config.pageload, 1)).alias("pageloads"),
+            F.count(F.when(act == config.click, 1)).alias("clicks"),
+            F.count(F.lit(1)).alias("events"),
+        )
+
     rows = normalized_in_range(stream, config).where(F.col(USER).isNotNull())
-    agg = rows.groupBy(USER, utc_date(VISIT_TS).alias("day")).agg(
-        F.count(F.when(act == config.pageload, 1)).alias("pageloads"),
-        F.count(F.when(act == config.click, 1)).alias("clicks"),
-        F.count(F.lit(1)).alias("events"),
-    )
-    return _stream_changes(agg, changes, checkpoint, trigger, wait)
+    return _stream_partials(rows, count, changes, checkpoint, trigger, wait)
 
 
 ACTIVITY_SCHEMA = "UserID string, day date, pageloads bigint, clicks bigint, events bigint"
@@ -132,36 +137,37 @@ OS_PARTIALS_SCHEMA = (
 
 
 def activity_counts_view(spark: SparkSession, changes: str) -> DataFrame:
-    """Current per-(user, day) counts: the newest stored value of every key."""
-    return latest_per_key(read_batches(spark, changes, ACTIVITY_SCHEMA), [USER, "day"])
+    """Current per-(user, day) counts over all batches."""
+    return _added(read_batches(spark, changes, ACTIVITY_SCHEMA), [USER, "day"])
 
 
 def compact_activity_counts(spark: SparkSession, changes: str) -> int | None:
-    """Snapshot the activity changelog so readers skip the batches before it."""
-    return compact(spark, changes, ACTIVITY_SCHEMA, lambda df: latest_per_key(df, [USER, "day"]))
+    """Merge the stored activity counts so readers skip the batches before."""
+    return compact(spark, changes, ACTIVITY_SCHEMA, lambda df: _added(df, [USER, "day"]))
 
 
 def stream_daily_user_events(
     stream: DataFrame, config: RunConfig, changes: str, checkpoint: str, trigger: dict | None = None, wait: bool = True
 ):
-    """Keep per-(day, user) event counts in a changelog; NULL users included.
+    """Store each batch's per-(day, user) event counts; NULL users included.
 
-    Exact distinct users per day follow from it by counting keys, which a
-    streaming aggregate cannot do directly.
+    Exact distinct users per day follow from them by counting keys.
     """
-    rows = normalized_in_range(stream, config)
-    agg = rows.groupBy(utc_date(VISIT_TS).alias("day"), USER).agg(F.count(F.lit(1)).alias("events"))
-    return _stream_changes(agg, changes, checkpoint, trigger, wait)
+
+    def count(df: DataFrame) -> DataFrame:
+        return df.groupBy(utc_date(VISIT_TS).alias("day"), USER).agg(F.count(F.lit(1)).alias("events"))
+
+    return _stream_partials(normalized_in_range(stream, config), count, changes, checkpoint, trigger, wait)
 
 
 def compact_daily_user_events(spark: SparkSession, changes: str) -> int | None:
-    """Snapshot the per-(day, user) changelog."""
-    return compact(spark, changes, DAILY_SCHEMA, lambda df: latest_per_key(df, ["day", USER]))
+    """Merge the stored per-(day, user) counts."""
+    return compact(spark, changes, DAILY_SCHEMA, lambda df: _added(df, ["day", USER]))
 
 
 def daily_unique_users_view(spark: SparkSession, changes: str) -> DataFrame:
-    """Current distinct users and events per day from the stored changelog."""
-    per_user = latest_per_key(read_batches(spark, changes, DAILY_SCHEMA), ["day", USER])
+    """Current distinct users and events per day over all batches."""
+    per_user = _added(read_batches(spark, changes, DAILY_SCHEMA), ["day", USER])
     return per_user.groupBy("day").agg(F.count(USER).alias("users"), F.sum("events").cast("bigint").alias("events"))
 
 

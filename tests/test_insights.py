@@ -104,6 +104,7 @@ def test_kmeans_groups_every_user(spark, sf001):
     n_users = spark.read.parquet(f"{sf001}/user_table.parquet").count()
     assert groups.count() == n_users
     assert groups.where(F.col("behaviour_group").isNull()).count() == 0
+    assert groups.select("behaviour_group").distinct().count() >= 3
 
 
 def test_stream_resumes_without_double_counting(spark, sf001):
@@ -125,8 +126,11 @@ def test_stream_resumes_without_double_counting(spark, sf001):
     for f in os.listdir(os.path.join(src, "d2")):
         if f.endswith(".parquet"):
             shutil.copy(os.path.join(src, "d2", f), os.path.join(stream_dir, "b-" + f))
-    streaming.stream_activity_counts(streaming.log_stream(spark, stream_dir), config, changes, ckpt)
+    query = streaming.stream_activity_counts(streaming.log_stream(spark, stream_dir), config, changes, ckpt)
+    assert query.recentProgress and not any(p.stateOperators for p in query.recentProgress)
     got = sorted(map(tuple, streaming.activity_counts_view(spark, changes).collect()))
+    streaming.compact_activity_counts(spark, changes)
+    assert got == sorted(map(tuple, streaming.activity_counts_view(spark, changes).collect()))
     streaming.stream_activity_counts(streaming.log_stream(spark, f"{sf001}/visitor_logs.parquet"), config,
                                      f"{run}/all", f"{run}/all-ckpt")
     expected = sorted(map(tuple, streaming.activity_counts_view(spark, f"{run}/all").collect()))
@@ -134,19 +138,22 @@ def test_stream_resumes_without_double_counting(spark, sf001):
 
 
 def test_compaction_keeps_the_view(spark):
-    from clickfeatures.streaming.batches import compact, latest_per_key, read_batches, write_batch
+    from clickfeatures.streaming.batches import compact, read_batches, write_batch
+
+    def added(df):
+        return df.groupBy("k").agg(F.sum("n").alias("n"))
 
     root = os.path.join(tempfile.mkdtemp(prefix="changes-"), "log")
     schema = "k string, n bigint"
     write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), root, 0)
     write_batch(spark.createDataFrame([("a", 2)], schema), root, 1)
     write_batch(spark.createDataFrame([("a", 2)], schema), root, 1)  # a replayed batch
-    before = sorted(map(tuple, latest_per_key(read_batches(spark, root, schema), ["k"]).collect()))
-    assert compact(spark, root, schema, lambda df: latest_per_key(df, ["k"])) == 1
+    before = sorted(map(tuple, added(read_batches(spark, root, schema)).collect()))
+    assert compact(spark, root, schema, added) == 1
     write_batch(spark.createDataFrame([("b", 5)], schema), root, 2)
-    after = sorted(map(tuple, latest_per_key(read_batches(spark, root, schema), ["k"]).collect()))
-    assert before == [("a", 2), ("b", 1)]
-    assert after == [("a", 2), ("b", 5)]
+    after = sorted(map(tuple, added(read_batches(spark, root, schema)).collect()))
+    assert before == [("a", 3), ("b", 1)]
+    assert after == [("a", 3), ("b", 6)]
 
 
 def test_streamed_features_survive_compaction(spark, sf001):

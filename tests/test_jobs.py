@@ -94,7 +94,9 @@ def test_backfill_matches_single_runs(spark, sf001):
     users = spark.read.parquet(f"{sf001}/user_table.parquet")
     logs = spark.read.parquet(f"{sf001}/visitor_logs.parquet")
     params = spark.read.parquet(f"{sf001}/run_params.parquet")
-    feats, checks = jobs.backfill_features(users, logs, params)
+    out = _fresh("backfill")
+    feats, checks = jobs.run_backfill(users, logs, params, out)
+    assert spark.read.parquet(f"{out}/range-checks").count() == params.count()
     valid = {r.run_id: r for r in checks.where("valid").collect()}
     assert set(r.run_id for r in checks.where("NOT valid").collect()) == {7, 8, 9}
     got = feats.collect()
