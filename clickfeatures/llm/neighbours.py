@@ -1,10 +1,11 @@
 """Nearest vectors through an inverted multi-index.
 
 Both halves of the vectors are quantised on their own, so a cell is a pair of
-centroids and few centroids make many cells.  A query visits cells by the sum
-of its two distances, kept in a heap, until they hold enough vectors; those are
-compared exactly.  Cell sizes are a table of fixed size, so every task can
-plan visits on its own.
+centroids and few centroids make many cells.  Vectors are dealt into shards of
+limited size, and every query goes to every shard.  There it visits cells by
+the least distance that their vectors can have, kept in a heap, until no cell
+that is left can hold a nearer vector than the k found.  So results are exact;
+how much is compared depends on how far the vectors are clustered.
 """
 
 from __future__ import annotations
@@ -14,19 +15,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickfeatures.session import materialize
-
 #: Centroids for each half of the vectors; cells are their pairs.
 CENTROIDS = 32
 #: Vectors that centroids are fitted on, at most.
 SAMPLE = 20_000
-#: Vectors of one cell that a task compares at a time; larger cells are split.
-BLOCK = 8_192
+#: Bytes of vectors in a shard, at most on average: what one task holds.
+SHARD_BYTES = 128 << 20
+#: Queries that visit the cells of a shard together.
+GROUP = 256
 
 
 @dataclass(frozen=True)
@@ -45,21 +45,73 @@ class MultiIndex:
         a, b = self.distances(x)
         return a.argmin(axis=1) * len(self.second) + b.argmin(axis=1)
 
-    def visits(self, a: np.ndarray, b: np.ndarray, sizes: np.ndarray, enough: int) -> list[int]:
-        """Cells by summed distance until they hold ``enough`` vectors."""
-        i_of, j_of = a.argsort(), b.argsort()
-        heap, found, out = [(a[i_of[0]] + b[j_of[0]], 0, 0)], 0, []
-        while heap and found < enough:
-            _, i, j = heapq.heappop(heap)
-            cell = int(i_of[i]) * len(b) + int(j_of[j])
-            if sizes[cell]:
-                out.append(cell)
-                found += sizes[cell]
-            if j + 1 < len(b):
-                heapq.heappush(heap, (a[i_of[i]] + b[j_of[j + 1]], i, j + 1))
-            if j == 0 and i + 1 < len(a):
-                heapq.heappush(heap, (a[i_of[i + 1]] + b[j_of[0]], i + 1, 0))
-        return out
+
+def visits(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, enough: int) -> Iterator[tuple[float, np.ndarray]]:
+    """All cells that hold vectors, by summed distance, in runs of at least ``enough`` vectors.
+
+    Each run comes with its least sum; no later cell has a smaller one.
+    """
+    i_of, j_of = a.argsort(), b.argsort()
+    heap, found, least, run = [(a[i_of[0]] + b[j_of[0]], 0, 0)], 0, 0.0, []
+    while heap:
+        far, i, j = heapq.heappop(heap)
+        cell = int(i_of[i]) * len(b) + int(j_of[j])
+        if sizes[cell]:
+            least = least if run else far
+            run.append(cell)
+            found += sizes[cell]
+            if found >= enough:
+                yield least, np.array(run)
+                found, run = 0, []
+        if j + 1 < len(b):
+            heapq.heappush(heap, (a[i_of[i]] + b[j_of[j + 1]], i, j + 1))
+        if j == 0 and i + 1 < len(a):
+            heapq.heappush(heap, (a[i_of[i + 1]] + b[j_of[0]], i + 1, 0))
+    if run:
+        yield least, np.array(run)
+
+
+class Shard:
+    """Vectors that one task holds, those of a cell together."""
+
+    def __init__(self, index: MultiIndex, ids: np.ndarray, x: np.ndarray) -> None:
+        cells = index.cells(x)
+        order = cells.argsort(kind="stable")
+        self.index, self.ids, self.x = index, ids[order], x[order]
+        self.starts = np.searchsorted(cells[order], np.arange(len(index.first) * len(index.second) + 1))
+        self.radii = []
+        for far in index.distances(x):
+            radius, near = np.zeros(far.shape[1]), far.argmin(axis=1)
+            np.maximum.at(radius, near, np.sqrt(np.maximum(far.min(axis=1), 0)))
+            self.radii.append(radius)
+        self.rounding = 1e-7 * (x**2).sum(axis=1).max()
+
+    def nearest(self, ids: np.ndarray, x: np.ndarray, k: int, enough: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query id, id and distance of the k nearest vectors of each query."""
+        # A vector is at least as far as its centroid less the centroid's radius.
+        a, b = (np.maximum(np.sqrt(np.maximum(far, 0)) - r, 0) ** 2 for far, r in zip(self.index.distances(x), self.radii, strict=True))
+        rounding = self.rounding + 1e-7 * (x**2).sum(axis=1)
+        best, reach = np.full((len(x), k), np.inf), np.full(len(x), np.inf)
+        found = [(np.zeros(0, int), np.zeros(0, int))]
+        for least, cells in visits(a.min(axis=0), b.min(axis=0), np.diff(self.starts), enough):
+            if least > reach.max():
+                break
+            asks = np.flatnonzero((a[:, cells // b.shape[1]] + b[:, cells % b.shape[1]]).min(axis=1) <= reach)
+            rows = np.concatenate([np.arange(self.starts[c], self.starts[c + 1]) for c in cells])
+            for at in range(0, len(rows) if len(asks) else 0, enough):
+                part = rows[at : at + enough]
+                far = _squared(x[asks], self.x[part])
+                far[np.isnan(far) | (ids[asks, None] == self.ids[part])] = np.inf
+                best[asks] = np.partition(np.concatenate([best[asks], far], axis=1), k - 1, axis=1)[:, :k]
+                reach[asks] = best[asks].max(axis=1) + rounding[asks]
+                q, v = np.nonzero((far <= reach[asks, None]) & (far < np.inf))
+                found.append((asks[q], part[v]))
+        q, v = (np.concatenate(c) for c in zip(*found, strict=True))
+        score = np.sqrt(((self.x[v] - x[q]) ** 2).sum(axis=1))
+        order = np.lexsort((self.ids[v], score, q))
+        q, v, score = q[order], v[order], score[order]
+        nth = np.arange(len(q)) - np.searchsorted(q, q)
+        return ids[q[nth < k]], self.ids[v[nth < k]], score[nth < k]
 
 
 def _squared(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -90,13 +142,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 10, enough: int = 6_000) -> DataFrame:
-    """The ``k`` nearest vectors found for each row that ``queries`` holds for.
+    """The ``k`` nearest vectors of each row that ``queries`` holds for.
 
     ``vectors`` has vec_id and embedding.  Returns query_id, rank, vec_id and
     score, the Euclidean distance; equally near ones come by vec_id, and a
     query never finds its own id.  Rows that :func:`usable` excludes, and those
     whose length isn't the usual one, take no part.  Repeated rows count once.
-    ``enough`` is how many vectors a query is compared with before it stops.
+    ``enough`` is how many vectors a query is compared with before it looks
+    whether it can stop; results don't depend on it.
     """
     good = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     usual = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.col("count").desc(), "n").first()
@@ -109,62 +162,42 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, enough: int = 6_00
     half = sample.shape[1] // 2
     index = MultiIndex(_centroids(sample[:, :half], CENTROIDS), _centroids(sample[:, half:], CENTROIDS))
 
-    @F.pandas_udf("int")
-    def cell(x: pd.Series) -> pd.Series:
-        return pd.Series(index.cells(np.stack(x)).astype(np.int32))
-
     # Of equal vectors only the first k, and one more for a query's own id, can be among the nearest.
     same = Window.partitionBy("embedding").orderBy("vec_id")
     entries = good.withColumn("_nth", F.row_number().over(same)).where(F.col("_nth") <= k + 1).drop("_nth")
-    entries = materialize(entries.withColumn("cell", cell("embedding")), "vector-cells")
-    sizes = np.zeros(len(index.first) * len(index.second), np.int64)
-    for row in entries.groupBy("cell").count().collect():
-        sizes[row["cell"]] = row["count"]
-    blocks = np.maximum(1, -(-sizes // BLOCK))
-
-    @F.pandas_udf("array<int>")
-    def visits(x: pd.Series) -> pd.Series:
-        a, b = index.distances(np.stack(x))
-        return pd.Series([index.visits(p, q, sizes, enough) for p, q in zip(a, b, strict=True)])
-
-    parts = F.element_at(F.lit(blocks.tolist()), F.col("cell") + 1)
-    asked = good.where(queries).select(F.col("vec_id").alias("id"), "embedding", F.explode(visits("embedding")).alias("cell"))
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).withColumn("asks", F.lit(True))
-    held = entries.select(F.col("vec_id").alias("id"), "embedding", "cell", F.pmod(F.xxhash64("vec_id"), parts).alias("block"), F.lit(False).alias("asks"))
+    shards = max(4 * vectors.sparkSession.sparkContext.defaultParallelism, -(-usual["count"] * usual["n"] * 8 // SHARD_BYTES))
+    asked = good.where(queries).select(F.col("vec_id").alias("id"), "embedding", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"))
+    held = entries.select(F.col("vec_id").alias("id"), "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"))
     found = (
         held.unionByName(asked)
-        .repartition("cell", "block")
-        .sortWithinPartitions("cell", "block", "asks")
-        .mapInArrow(lambda batches: _compare(batches, k), "query_id long, vec_id long, score double")
+        .repartition("shard")
+        .sortWithinPartitions("shard", "asks")
+        .mapInArrow(lambda batches: _compare(batches, index, k, enough), "query_id long, vec_id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _compare(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """The k nearest in its block for each query; a block's vectors come before its queries."""
-    block, ids, held, closed = None, [], [], False
+def _compare(batches: Iterator[pa.RecordBatch], index: MultiIndex, k: int, enough: int) -> Iterator[pa.RecordBatch]:
+    """The k nearest in its shard for each query; a shard's vectors come before its queries."""
+    number, ids, held, shard = None, [], [], None
     for batch in batches:
         x = _matrix(batch.column("embedding"))
-        at = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("cell", "block", "asks")], axis=1)
+        at = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("shard", "asks")], axis=1)
         id_ = batch.column("id").to_numpy()
         ends = np.flatnonzero((at[1:] != at[:-1]).any(axis=1)) + 1
-        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for a, b in zip([0, *ends], [*ends, len(at)], strict=True):
-            if block != tuple(at[a, :2]):
-                block, ids, held, closed = tuple(at[a, :2]), [], [], False
-            if not at[a, 2]:
+            if number != at[a, 0]:
+                number, ids, held, shard = at[a, 0], [], [], None
+            if not at[a, 1]:
                 ids.append(id_[a:b])
                 held.append(x[a:b])
                 continue
-            if not closed and held:
-                ids, held, closed = [np.concatenate(ids)], [np.concatenate(held)], True
-            for q in range(a, b) if held else ():
-                score = np.sqrt(((held[0] - x[q]) ** 2).sum(axis=1))
-                score[ids[0] == id_[q]] = np.inf
-                near = np.lexsort((ids[0], score))[:k]
-                near = near[np.isfinite(score[near])]
-                out.append((np.full(len(near), id_[q]), ids[0][near], score[near]))
-        if out:
-            columns = [np.concatenate(c) for c in zip(*out, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
+            if held:
+                shard = Shard(index, np.concatenate(ids), np.concatenate(held))
+                ids, held = [], []
+            order = a + index.cells(x[a:b]).argsort()  # queries of a group are near each other
+            for q in range(0, b - a if shard else 0, GROUP):
+                group = order[q : q + GROUP]
+                found = shard.nearest(id_[group], x[group], k, enough)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["query_id", "vec_id", "score"])

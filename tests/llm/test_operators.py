@@ -244,6 +244,16 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(df.where("false"), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_without_clusters(spark):
+    """None is lost where cells say little about distances."""
+    x = np.random.default_rng(1).normal(size=(4000, 64))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, F.col("vec_id") % 100 == 0, enough=300).collect()
+    for q in range(0, 4000, 100):
+        far = ((x - x[q]) ** 2).sum(axis=1)
+        assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == far.argsort()[1:11].tolist()
+
+
 def test_packing(docs, rows):
     from tokenizers import Tokenizer
 
