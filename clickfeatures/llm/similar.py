@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfeatures.llm.components import connected
@@ -134,9 +134,13 @@ def _together(cells: DataFrame, payload: DataFrame) -> DataFrame:
     return cells.join(payload, "node").repartition("cell").sortWithinPartitions("cell", "key")
 
 
+def _node(text: Column) -> Column:
+    """What stands for a text; NULL counts as empty."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
 def _lowered(docs: DataFrame) -> DataFrame:
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.unhex(F.md5(text)).alias("node"), F.lower(text).alias("text"))
+    return docs.select("doc_id", _node(F.col("text")).alias("node"), F.lower(F.coalesce("text", F.lit(""))).alias("text"))
 
 
 def _minhash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,17 +234,8 @@ def _jaccard(a: np.ndarray, b: np.ndarray, grams: list[bytes]) -> np.ndarray:
     return both / (size[a] + size[b] - both)
 
 
-def similar_classes(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
-    """One row per document: doc_id, class_id, links and copies.
-
-    Texts are linked if the sets of their word 5-grams, in lower case, have a
-    Jaccard similarity of at least ``threshold``, and documents that links or
-    equal texts connect are a class, named by its smallest doc_id.  ``links``
-    counts the different texts that a text is linked with, ``copies`` the
-    documents with the same text.  Texts of one to four words have one n-gram;
-    texts without words, and NULL texts, which count as empty, are only alike
-    if they are equal.  Repeated rows stay; other columns don't matter.
-    """
+def _texts(docs: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """One row per different text: node, class_id, links, copies, and whether it names its class."""
     least = least_matches(threshold, tolerance)
     lowered = _lowered(docs)
     texts = materialize(
@@ -280,21 +275,41 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, tolerance: float =
         .join(roots, "node", "left")
         .select("node", "first_id", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "node").alias("root"))
     )
-    classes = named.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    return lowered.select("doc_id", "node").join(named.join(classes, "root"), "node").select("doc_id", "class_id", "links", "copies")
+    least_id = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node"))
+    classes = named.groupBy("root").agg(least_id.alias("least"))
+    return named.join(classes, "root").select(
+        "node", F.col("least.first_id").alias("class_id"), "links", "copies", (F.col("node") == F.col("least.node")).alias("names")
+    )
+
+
+def similar_classes(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
+    """One row per document: doc_id, class_id, links and copies.
+
+    Texts are linked if the sets of their word 5-grams, in lower case, have a
+    Jaccard similarity of at least ``threshold``, and documents that links or
+    equal texts connect are a class, named by its smallest doc_id.  ``links``
+    counts the different texts that a text is linked with, ``copies`` the
+    documents with the same text.  Texts of one to four words have one n-gram;
+    texts without words, and NULL texts, which count as empty, are only alike
+    if they are equal.  Repeated rows stay; other columns don't matter.
+    """
+    texts = _texts(docs, threshold, tolerance)
+    return _lowered(docs).select("doc_id", "node").join(texts, "node").select("doc_id", "class_id", "links", "copies")
 
 
 def keep_one(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each class: the one that names it.
+    """``docs`` with one row of each class: one with the doc_id that names it.
 
-    All columns stay.  If its doc_id is repeated in the class, one row stays.
+    All columns stay.  NULL ids come last, so such a row stays only where its
+    class has no other id.  Rows are told apart by id and text, so classes keep
+    a row each also if they share an id.
     """
-    classes = similar_classes(docs, threshold)
-    gone = classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
-    first = Window.partitionBy("_id").orderBy(F.lit(1))
+    stays = _texts(docs, threshold, 1e-6).where("names").select(F.struct(F.col("class_id").alias("doc_id"), "node").alias("_row"))
+    row = Window.partitionBy("_row").orderBy(F.lit(1))
     return (
-        docs.join(gone.where("doc_id <=> class_id").select(F.col("doc_id").alias("_id")), F.expr("doc_id <=> _id"))
-        .withColumn("_nth", F.row_number().over(first))
+        docs.withColumn("_row", F.struct("doc_id", _node(F.col("text")).alias("node")))
+        .join(stays, "_row", "left_semi")
+        .withColumn("_nth", F.row_number().over(row))
         .where("_nth = 1")
         .select(*docs.columns)
     )

@@ -113,6 +113,15 @@ def test_similar_documents(docs, rows):
     assert similar.similar_classes(_empty(docs)).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    """Unrelated texts stay, also without an id or with the same one."""
+    a, b, c, d, e = (_text(i, 100) for i in range(20, 25))
+    near = f"{e} end"
+    rows = [(None, a), (None, a), (None, b), (1, c), (1, c), (None, c), (1, d), (2, d), (7, e), (None, near), (None, None), (None, "")]
+    kept = similar.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.text or "") for r in kept), key=str) == sorted([(None, a), (None, b), (1, c), (1, d), (7, e), (None, "")], key=str)
+
+
 def test_similar_documents_of_a_large_group(spark, monkeypatch):
     """More members than a block holds: every pair still counts once."""
     base = _text(9, 400).split()
