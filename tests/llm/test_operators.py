@@ -164,6 +164,16 @@ def test_shared_passages(docs):
     assert passages.shared_passages(_empty(docs)).count() == 0
 
 
+@pytest.mark.parametrize("period", [1, 2, 12, 30])
+def test_passages_of_repeated_lines(spark, period):
+    line = _text(30 + period, period)
+    whole = " ".join([line] * (60 // period))
+    texts = [whole, _text(31, 70), whole, f"{_text(32, 40)} {whole} {_text(33, 40)}"]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_id) for r in found} == {(2, 0), (3, 0)}
+    assert all(r.stop - r.start >= 58 and r.similarity > 0.95 for r in found)
+
+
 def test_chains_pay_for_gaps():
     a, b, size = np.array([0, 10, 12, 500]), np.array([0, 10, 300, 500]), np.array([8, 9, 9, 9])
     assert passages.best_chain(a, b, size) == [0, 1]
