@@ -174,6 +174,16 @@ def test_passages_of_repeated_lines(spark, period):
     assert all(r.stop - r.start >= 58 and r.similarity > 0.95 for r in found)
 
 
+@pytest.mark.parametrize(("words", "every", "least"), [(50, 10, 0.9), (60, 8, 0.9), (80, 6, 0.9), (120, 6, 0.9), (120, 5, 0.8)])
+def test_passages_with_changed_words(spark, words, every, least):
+    """Most are found down to a similarity of 0.8."""
+    parts = [_text(100 + i, words + 2) for i in range(40)]
+    texts = [f"{_text(200 + i, 60)} {p} {_text(300 + i, 60)}" for i, p in enumerate(parts)]
+    texts += [f"{_text(400 + i, 60)} {_changed(p, every)} {_text(500 + i, 60)}" for i, p in enumerate(parts)]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id - r.first_id for r in found} == {40} and len({r.doc_id for r in found}) >= least * 40
+
+
 def test_chains_pay_for_gaps():
     a, b, size = np.array([0, 10, 12, 500]), np.array([0, 10, 300, 500]), np.array([8, 9, 9, 9])
     assert passages.best_chain(a, b, size) == [0, 1]
