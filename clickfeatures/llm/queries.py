@@ -7,11 +7,12 @@ pages and embeddings as Parquet tables.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfeatures.llm import exact_copies, mixing, neighbours, packing, passages, quality, similar, substrings, url_rules, warc
+from clickfeatures.llm import exact_copies, lines, mixing, neighbours, packing, passages, quality, similar, substrings, url_rules, warc
 from clickfeatures.session import work_dir
 
 #: (host, path, verdict) of the rules for crawled pages.
@@ -92,3 +93,15 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def fuzzy_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of at least 50 words that an earlier document has too, word for word or nearly so."""
     return passages.shared_passages(_table(spark, folder, "documents"))
+
+
+def common_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten or more documents have, taken in as four deliveries."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    index = lines.LineIndex(spark, f"lines_{uuid.uuid4().hex}", work_dir(spark, "line-index"), buckets)
+    delivery = F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(4))
+    for n in range(4):
+        index.add(docs.where(delivery == n), n)
+    left = lines.drop_lines(docs, index.common())
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
