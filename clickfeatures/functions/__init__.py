@@ -11,6 +11,7 @@ from clickfeatures.functions.timestamps import (
     strict_day,
     utc_day_number,
     utc_date,
+    time_slice,
     utc_hour,
     ts_literal,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "utc_day_number",
     "utc_date",
     "utc_hour",
+    "time_slice",
     "ts_literal",
     "fold_case_expr",
     "nulls_last_key",

@@ -24,10 +24,16 @@ ISO_TIME_PATTERN = (
     r"\A *(\d{4}-\d{2}-\d{2})"
     r"(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)? *\z"
 )
+# The most frequent form, without zone or outer spaces, which needs no rewriting.
+PLAIN_TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?\z"
 # Only ASCII digits, at least one: an epoch time in nanoseconds.
 DIGITS_PATTERN = r"\A[0-9]+\z"
 
 
+#: Length of the slices that a busy client's events are worked on in.
+SLICE_MICROS = 10 * 60 * 1_000_000
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -72,7 +78,8 @@ def parse_visit_time(c: Column | str) -> Column:
     """
     text = _col(c)
     return (
-        F.when(text.rlike(DIGITS_PATTERN), _epoch_nanos_to_ts(text))
+        F.when(text.rlike(PLAIN_TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+        .when(text.rlike(DIGITS_PATTERN), _epoch_nanos_to_ts(text))
         .when(text.rlike(ISO_TIME_PATTERN), _iso_text_to_ts(text))
         .otherwise(F.lit(None).cast("timestamp"))
     )
@@ -127,3 +134,8 @@ def utc_hour(ts: Column | str) -> Column:
     """A timestamp truncated to the start of its UTC hour."""
     m = F.unix_micros(_col(ts))
     return F.timestamp_micros(m - F.pmod(m, F.lit(MICROS_PER_HOUR).cast("bigint")))
+
+
+def time_slice(c: Column | str) -> Column:
+    """Number of the ten minutes that a time lies in; grows with time."""
+    return int_div(F.unix_micros(_col(c)), SLICE_MICROS)

@@ -8,13 +8,14 @@ row stands for, so groups of copies travel through shuffles as single rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfeatures.functions.ordering import nulls_last_key
-from clickfeatures.operators.ordered import in_order, row_before
 from clickfeatures.operators.skew import null_safe_key
+from clickfeatures.session import materialize
 
 
 def fill_with_group_min(
@@ -31,54 +32,41 @@ def fill_with_group_min(
     the values filled at level 1, and so on.  NULL is an ordinary key value:
     all rows with a NULL key form one group.
 
-    The group minima come from map-side-combined aggregates, and only rows
-    that still lack a value are shuffled to meet them, so a hot key costs one
-    partial aggregate row per task rather than one sorted window.  The result
+    The group minima come from one map-side-combined aggregate, and only rows
+    that lack a value are shuffled to meet them, so a hot key costs one partial
+    aggregate row per task rather than one sorted window.  The result
     goes to ``out`` (default: ``value``); ``level_outputs`` optionally names
     a column per level holding the value after that level.
     """
     out = out or value
-    all_keys: dict[str, Column] = {}
-    level_names: list[list[str]] = []
-    for li, keys in enumerate(levels):
-        names = []
-        for ki, k in enumerate(keys):
-            name = f"_g{li}_{ki}"
-            all_keys[name] = F.col(k) if isinstance(k, str) else k
-            names.append(name)
-        level_names.append(names)
-    tagged = df.withColumns(all_keys)
-    present = tagged.where(F.col(value).isNotNull()).withColumn("_v", F.col(value))
-    pending = tagged.where(F.col(value).isNull())
-    done = [present]
-    # Rows with a value so far, as (level keys..., value) for the next minima.
-    donors = present
-    for li, names in enumerate(level_names):
-        minima = (
-            donors.groupBy(*names)
-            .agg(F.min("_v").alias("_fill"))
-            .withColumnsRenamed({n: f"_m{n}" for n in names})
-        )
-        cond = None
-        for n in names:
-            c = F.col(n).eqNullSafe(F.col(f"_m{n}"))
-            cond = c if cond is None else cond & c
-        joined = pending.join(minima, cond, "left").withColumn("_v", F.col("_fill")).drop(
-            "_fill", *[f"_m{n}" for n in names]
-        )
-        if level_outputs:
-            joined = joined.withColumn(level_outputs[li], F.col("_v"))
-        filled = joined.where(F.col("_v").isNotNull())
-        done.append(filled)
-        donors = present.unionByName(filled, allowMissingColumns=True) if li + 1 < len(level_names) else None
-        pending = joined.where(F.col("_v").isNull()).drop("_v")
-    done.append(pending.withColumn("_v", F.lit(None).cast(df.schema[value].dataType)))
-    result = done[0]
-    if level_outputs:
-        result = result.withColumns({o: F.col(value) for o in level_outputs})
-    for part in done[1:]:
-        result = result.unionByName(part, allowMissingColumns=True)
-    return result.withColumn(out, F.col("_v")).drop("_v", *all_keys)
+    names = [[f"_g{li}_{ki}" for ki in range(len(keys))] for li, keys in enumerate(levels)]
+    all_keys = [n for level in names for n in level]
+    tagged = df.withColumns(
+        {n: F.col(k) if isinstance(k, str) else k for level, keys in zip(names, levels, strict=True) for n, k in zip(level, keys, strict=True)}
+    )
+    # Rows with the same keys on all levels take the same value, so each such
+    # group is one row from here on; the log itself is read once for them.
+    groups = materialize(
+        tagged.groupBy(*all_keys).agg(F.min(value).alias("_v"), F.max(F.col(value).isNull()).alias("_lacks")), "group-minima"
+    )
+    donors = groups.where(F.col("_v").isNotNull()).select(*all_keys, "_v")
+    lacking = groups.where("_lacks").select(*all_keys, F.lit(None).cast(df.schema[value].dataType).alias("_fill"))
+    reached = level_outputs or [f"_level{li}" for li in range(len(levels))]
+    for level, after in zip(names, reached, strict=True):
+        minima = donors.unionByName(lacking.select(*all_keys, F.col("_fill").alias("_v"))).groupBy(*level).agg(F.min("_v").alias("_least"))
+        lacking = _join_null_safe(lacking, minima, level)
+        lacking = lacking.withColumn("_fill", F.coalesce("_fill", "_least")).withColumn(after, F.col("_fill")).drop("_least")
+
+    present = tagged.where(F.col(value).isNotNull()).withColumns({o: F.col(value) for o in [*(level_outputs or []), out]})
+    filled = _join_null_safe(tagged.where(F.col(value).isNull()), lacking, all_keys).withColumn(out, F.col("_fill"))
+    return present.drop(*all_keys).unionByName(filled.select(*[c for c in present.columns if c not in all_keys]))
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``left`` with the other columns of ``right``, where NULL keys match too."""
+    other = right.withColumnsRenamed({k: f"{k}_r" for k in keys})
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"{k}_r")) for k in keys])
+    return left.join(other, same, "left").drop(*[f"{k}_r" for k in keys])
 
 
 def fill_from_previous(
@@ -87,6 +75,7 @@ def fill_from_previous(
     partition: str,
     order: Sequence[str],
     weight: str,
+    part: Column | None = None,
 ) -> DataFrame:
     """Fill NULLs from the previous row of the same ``partition`` value.
 
@@ -100,17 +89,22 @@ def fill_from_previous(
     the first copy looks back at the previous distinct row and the other
     ``k - 1`` look back at an identical copy, so they keep their own value.
 
-    The rows are stored in parts of one order over all partition values, and
-    each part is handed the last row of the part before it.  So any value may
-    span parts, and so may rows with one time.
+    ``part`` never falls along ``order``; rows of one partition value with the
+    same ``part`` are sorted together, and each part is handed the last row of
+    the part before it.  So a busy value spreads over as many tasks as it has
+    parts.  Without ``part`` a partition value is one part.
     """
     srcs = list(targets)
-    place = [nulls_last_key(partition, *order)]
-    ordered = in_order(df, place, "client-order")
-    row = F.struct(F.col(partition).alias("key"), *[F.col(s).alias(f"c{i}") for i, s in enumerate(srcs)])
-    before = row_before(ordered, place, row, "_before")
-    same = F.col("_before").isNotNull() & F.col("_before.key").eqNullSafe(F.col(partition))
-    lagged = before.select(*df.columns, *[F.when(same, F.col(f"_before.c{i}")).alias(f"_prev{i}") for i in range(len(srcs))])
+    group = dict(zip(("_isnull", "_key"), null_safe_key(partition), strict=True)) | {"_part": F.lit(0) if part is None else part}
+    parted = df.withColumns(group)
+    row = F.struct(*[F.col(s).alias(f"c{i}") for i, s in enumerate(srcs)])
+    ends = parted.groupBy(*group).agg(F.max_by(row, nulls_last_key(*order)).alias("_end"))
+    handed = ends.select(*group, F.lag("_end").over(Window.partitionBy("_isnull", "_key").orderBy("_part")).alias("_handed"))
+    here = Window.partitionBy(*group).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    # Dealt out as the window leaves the log, so the log isn't shuffled again to meet it.
+    before = parted.withColumn("_before", F.lag(row).over(here)).join(handed.repartition(*group), list(group), "left")
+    before = before.withColumn("_before", F.coalesce("_before", "_handed"))
+    lagged = before.select(*df.columns, *[F.col(f"_before.c{i}").alias(f"_prev{i}") for i in range(len(srcs))])
 
     # Split each weighted row into its first copy and the remaining copies.
     first_copy = F.struct(

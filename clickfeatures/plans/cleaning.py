@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickfeatures.config import RunConfig
-from clickfeatures.functions import fold_case_expr, parse_visit_time
+from clickfeatures.functions import fold_case_expr, parse_visit_time, time_slice
 from clickfeatures.operators.impute import fill_from_previous, fill_with_group_min, fill_with_group_mode
 from clickfeatures.operators.normalize import filter_date_range
 from clickfeatures.operators.skew import collapse_copies, expand_weighted
@@ -69,7 +69,9 @@ def impute_visit_time(logs: DataFrame, keep_scratch: bool = False) -> DataFrame:
     filled.  No date filter is applied, so a filled time may lie outside any
     reporting range.  Works on row-level and on weighted frames alike.
     """
-    df = logs.withColumn(TS_PARSED, parse_visit_time(VISIT_TEXT))
+    # Parsing is the dearest expression here.  As the item of an exploded list it
+    # is worked out once a row, not again in each filter on the time.
+    df = logs.select("*", F.explode(F.array(parse_visit_time(VISIT_TEXT))).alias(TS_PARSED))
     levels = [[F.col(CLIENT), fold_case_expr(PRODUCT)], [F.col(USER)]]
     df = fill_with_group_min(
         df, TS_PARSED, levels, out=VISIT_TS, level_outputs=[TS_AFTER_CLIENT, "_ts_user"] if keep_scratch else None
@@ -96,7 +98,7 @@ def range_of_time_filled(time_filled: DataFrame, config: RunConfig) -> DataFrame
 
 def fill_previous_values(df: DataFrame, config: RunConfig, targets: dict[str, str]) -> DataFrame:
     """Previous-row fill of ``targets`` (source -> output) within each client."""
-    return fill_from_previous(df, targets, CLIENT, CLIENT_EVENT_ORDER, COPIES)
+    return fill_from_previous(df, targets, CLIENT, CLIENT_EVENT_ORDER, COPIES, time_slice(VISIT_TS))
 
 
 def clean_logs_weighted(
