@@ -141,15 +141,18 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """
     new = arrived_later(docs)
     groups = group_copies(docs.where(~new), docs.where(new))
-    stays = groups.where("kept").select(F.struct("doc_id", "digest").alias("_row"))
-    row = Window.partitionBy("_row").orderBy(F.lit(1))
-    return (
-        docs.withColumn("_row", F.struct("doc_id", text_digest(F.col("text")).alias("digest")))
-        .join(stays, "_row", "left_semi")
-        .withColumn("_nth", F.row_number().over(row))
-        .where("_nth = 1")
-        .select(*docs.columns)
-    )
+    return one_of_each(docs, text_digest(F.col("text")), groups.where("kept").select("doc_id", "digest"))
+
+
+def one_of_each(docs: DataFrame, digest: Column, stays: DataFrame) -> DataFrame:
+    """A row of ``docs`` for each row (doc_id, digest) of ``stays``; of repeated ones any.
+
+    The columns of ``docs`` travel as one, so their names can't clash with others.
+    """
+    rows = docs.select(F.struct("doc_id", digest.alias("digest")).alias("key"), F.struct(*docs.columns).alias("row"))
+    found = rows.join(stays.toDF("doc_id", "digest").select(F.struct("doc_id", "digest").alias("key")), "key", "left_semi")
+    nth = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(1)))
+    return found.withColumn("nth", nth).where("nth = 1").select("row.*")
 
 
 def arrived_later(docs: DataFrame) -> Column:

@@ -68,24 +68,22 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame
     that is named ``copy`` already is replaced.
     """
     columns = [c for c in docs.columns if c != "copy"]
-    draws = F.greatest(F.ceil(F.col("_rate") / MEAN_STEP), F.lit(1)).cast("int")
-    rates = repetition_rates(docs, weights).select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
-    rates = rates.withColumn("_draws", draws).withColumn("_cdf", _cdf(F.col("_rate") / F.col("_draws")))
-    own = F.col("source").eqNullSafe(F.col("_source"))
+    rows = docs.select(F.struct(*columns).alias("row"), F.col("source").alias("source"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("who"))
+    draws = F.greatest(F.ceil(F.col("rate") / MEAN_STEP), F.lit(1)).cast("int")
+    rates = repetition_rates(docs, weights).select(F.col("source").alias("of"), "rate")
+    rates = rates.withColumn("draws", draws).withColumn("cdf", _cdf(F.col("rate") / F.col("draws")))
+    own = F.col("source").eqNullSafe(F.col("of"))
     if rates.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
-        rated = docs.join(F.broadcast(rates), own)
+        rated = rows.join(F.broadcast(rates), own)
     else:
-        salted = rates.withColumn("_to", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        rated = docs.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "text"), F.lit(SALTS)).cast("int")).join(
-            salted, own & (F.col("_salt") == F.col("_to"))
-        )
-    who = F.xxhash64("doc_id", "text", F.lit(seed))
+        salted = rates.withColumn("to", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        rated = rows.withColumn("salt", F.pmod("who", F.lit(SALTS)).cast("int")).join(salted, own & (F.col("salt") == F.col("to")))
     copies = F.aggregate(
-        F.sequence(F.lit(1), F.col("_draws")),
+        F.sequence(F.lit(1), F.col("draws")),
         F.lit(0),
-        lambda sum_, i: sum_ + F.size(F.filter("_cdf", lambda c: c <= _uniform(F.col("_who"), i))),
+        lambda sum_, i: sum_ + F.size(F.filter("cdf", lambda c: c <= _uniform(F.col("who"), i))),
     )
-    repeated = rated.withColumn("_who", who).withColumn("_copies", copies).where(F.col("_copies") > 0)
-    placed = repeated.select(*columns, "_who", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
-    placed = placed.withColumn("_place", F.xxhash64("_who", "copy", F.lit("place")))
-    return placed.repartition("_place").sortWithinPartitions("_place").select(*columns, "copy")
+    repeated = rated.withColumn("copies", copies).where(F.col("copies") > 0)
+    placed = repeated.select("row", "who", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    placed = placed.withColumn("place", F.xxhash64("who", "copy", F.lit("place")))
+    return placed.repartition("place").sortWithinPartitions("place").select("row.*", "copy")

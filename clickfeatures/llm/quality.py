@@ -9,6 +9,7 @@ on labelled texts that the dictionaries have not seen.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -87,14 +88,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple
 
 
 def _dictionary(texts: list[str], others: list[str], size: int) -> bytes:
-    """Up to ``size`` bytes, in even parts from the texts.
+    """Up to ``size`` bytes, in even parts from all texts, each from a hashed place of its text.
 
     Lines that the other class has too tell nothing about quality.
     """
     shared = {line for t in others for line in t.split("\n")}
-    each = max(size // len(texts), 256)
-    parts = ("\n".join(line for line in t.split("\n") if line not in shared).encode()[:each] for t in texts)
-    return b"\n".join(parts)[-size:]
+    each = size // len(texts) - 1
+    parts = []
+    for text in texts:
+        own = "\n".join(line for line in text.split("\n") if line not in shared).encode()
+        start = zlib.crc32(own) % max(len(own) - each + 1, 1)
+        parts.append(own[start : start + each])
+    return b"\n".join(parts)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1000, dictionary_bytes: int = 112 << 10) -> QualityModel:

@@ -63,7 +63,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from three quarters of the labels."""
     docs = _table(spark, folder, "documents")
     held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(4)) == 2
-    model = quality.fit_quality(docs.where(~held_out), _table(spark, folder, "labels"))
+    model = quality.fit_quality(docs.where(~held_out), _table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

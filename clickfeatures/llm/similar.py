@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickfeatures.llm.components import connected
+from clickfeatures.llm.exact_copies import one_of_each
 from clickfeatures.llm.shingles import Words, chunks, mix
 from clickfeatures.session import materialize
 
@@ -32,6 +33,8 @@ VALUES = BANDS * BAND_VALUES
 STEP = 16
 #: Texts of a block; a task holds two blocks.
 BLOCK = 512
+#: Pairs compared at a time, and common n-grams that texts are compared by at a time.
+PAIRS, COLUMNS = 1 << 17, 1 << 14
 
 _SCALE = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -71,12 +74,12 @@ def least_matches(threshold: float, tolerance: float) -> list[int]:
 
 
 def _pairs(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs within groups of so many neighbouring rows, about a million at a time."""
+    """All pairs within groups of so many neighbouring rows, about PAIRS at a time."""
     first = np.cumsum(sizes) - sizes
     ends = np.cumsum(sizes * (sizes - 1) // 2)
     at = 0
     while at < len(sizes):
-        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + (1 << 20), side="right")))
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PAIRS, side="right")))
         rows = np.arange(first[at], first[to - 1] + sizes[to - 1])
         earlier = rows - np.repeat(first[at:to], sizes[at:to])
         b = np.repeat(rows, earlier)
@@ -219,18 +222,21 @@ def _jaccard(a: np.ndarray, b: np.ndarray, grams: list[bytes]) -> np.ndarray:
     rows, ab = np.unique(np.r_[a, b], return_inverse=True)
     sets = [np.frombuffer(grams[r], np.uint64) for r in rows]
     size = np.array([len(s) for s in sets])
-    distinct, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = np.cumsum(uses > 1) - 1  # what one set has alone takes no column
-    width = -(-int((uses > 1).sum()) // 64) * 64
-    bits = np.zeros((len(rows), width), bool)
-    kept = uses[column] > 1
-    bits[np.repeat(np.arange(len(rows)), size)[kept], common[column[kept]]] = True
-    words = np.packbits(bits, axis=1).view(np.uint64)
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = uses[column] > 1  # what one set has alone takes no column
+    row, column = np.repeat(np.arange(len(rows)), size)[shared], (np.cumsum(uses > 1) - 1)[column[shared]]
+    order = column.argsort(kind="stable")
+    row, column = row[order], column[order]
     a, b = ab[: len(a)], ab[len(a) :]
     both = np.zeros(len(a), np.int64)
-    for at in range(0, len(a), 1 << 14):
-        part = slice(at, at + (1 << 14))
-        both[part] = np.bitwise_count(words[a[part]] & words[b[part]]).sum(axis=1)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        here = slice(*np.searchsorted(column, (first, first + COLUMNS)))
+        bits = np.zeros((len(rows), COLUMNS), bool)
+        bits[row[here], column[here] - first] = True
+        words = np.packbits(bits, axis=1).view(np.uint64)
+        for at in range(0, len(a), 1 << 14):
+            part = slice(at, at + (1 << 14))
+            both[part] += np.bitwise_count(words[a[part]] & words[b[part]]).sum(axis=1, dtype=np.int64)
     return both / (size[a] + size[b] - both)
 
 
@@ -304,12 +310,5 @@ def keep_one(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     class has no other id.  Rows are told apart by id and text, so classes keep
     a row each also if they share an id.
     """
-    stays = _texts(docs, threshold, 1e-6).where("names").select(F.struct(F.col("class_id").alias("doc_id"), "node").alias("_row"))
-    row = Window.partitionBy("_row").orderBy(F.lit(1))
-    return (
-        docs.withColumn("_row", F.struct("doc_id", _node(F.col("text")).alias("node")))
-        .join(stays, "_row", "left_semi")
-        .withColumn("_nth", F.row_number().over(row))
-        .where("_nth = 1")
-        .select(*docs.columns)
-    )
+    stays = _texts(docs, threshold, 1e-6).where("names").select("class_id", "node")
+    return one_of_each(docs, _node(F.col("text")), stays)

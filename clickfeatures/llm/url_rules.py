@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickfeatures.operators.ordered import in_order, last_before
+from clickfeatures.llm.ordered import in_order, last_before
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -103,8 +103,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url:
         .agg(F.max("top").alias("top"))
         .select("host", "stem", "top.rule", "top.verdict")
     )
-    return (
-        placed.withColumn("stem", stem)
-        .join(best, ["host", "stem"], "left")
-        .select(*placed.columns, "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
-    )
+    rows = placed.select(F.struct(*placed.columns).alias("page"), "host", stem.alias("stem"))
+    return rows.join(best, ["host", "stem"], "left").select("page.*", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))

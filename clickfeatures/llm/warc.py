@@ -32,9 +32,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-#: Payload bytes that a shard is meant to hold, and the most shards.
-SHARD_BYTES = 32 << 20
+#: Compressed bytes at which a new file begins, unless the caller says otherwise.
+ROLL_BYTES = 16 << 20
+#: Payload bytes of a shard for each compressed byte of a file: pages shrink to a
+#: fourth or less, so a shard makes some files.  With the most shards it makes more.
+SHARD_FILES = 8
 MAX_SHARDS = 20_000
+#: Tasks that read an archive, at most.
+READ_TASKS = 20_000
 #: Sampled ids for each shard, from which the cuts between shards are taken.
 SAMPLED_IDS = 20
 
@@ -83,10 +88,10 @@ def _record(row: dict, revisit: bool, date: str) -> bytes:
     return gzip.compress(head.encode() + block + b"\r\n\r\n", 6, mtime=0)
 
 
-def _cuts(pages: DataFrame) -> list[int]:
+def _cuts(pages: DataFrame, shard_bytes: int) -> list[int]:
     """Page ids at which a new shard begins, from a sample drawn by hash."""
     total = pages.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length(F.coalesce("html", F.lit("")))).alias("bytes")).first()
-    shards = min(MAX_SHARDS, 1 + (total["bytes"] or 0) // SHARD_BYTES)
+    shards = min(MAX_SHARDS, 1 + (total["bytes"] or 0) // shard_bytes)
     if shards == 1:
         return []
     every = max(1, total["n"] // (SAMPLED_IDS * shards))
@@ -95,7 +100,7 @@ def _cuts(pages: DataFrame) -> list[int]:
     return sorted({int(ids[len(ids) * i // shards]) for i in range(1, shards)}) if len(ids) else []
 
 
-def write_warc(pages: DataFrame, folder: str, roll_bytes: int = 1 << 30, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+def write_warc(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Archive ``pages`` (page_id, url, html) in ``folder``; returns the manifest.
 
     ``folder`` is a new one that all executors reach.  NULL html is an empty
@@ -105,25 +110,28 @@ def write_warc(pages: DataFrame, folder: str, roll_bytes: int = 1 << 30, date: s
     not written.  No pages give a manifest without rows.
     """
     spark = pages.sparkSession
-    cuts = np.array(_cuts(pages), np.int64)
+    cuts = np.array(_cuts(pages, SHARD_FILES * roll_bytes), np.int64)
+    # Equal payloads are found by their digests alone.  What comes of it, a mark
+    # for each page that shares its payload, meets the page in its shard, so
+    # payloads are shuffled once.
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     hashed = pages.select("page_id", "url", payload.alias("payload")).withColumns(
         {"sha1": F.unhex(F.sha1("payload")), "size": F.octet_length("payload").cast("long")}
     )
+    digests = hashed.groupBy("page_id", "sha1", "size").agg(F.count(F.lit(1)).alias("pages"))
     shared = (
-        hashed.groupBy("sha1", "size")
-        .agg(F.max("page_id").alias("keep_id"), F.count(F.lit(1)).alias("pages"))
+        digests.groupBy("sha1", "size")
+        .agg(F.max("page_id").alias("keep_id"), F.sum("pages").alias("pages"))
         .where("pages > 1 AND keep_id IS NOT NULL")
     )
-    other = F.coalesce(F.col("keep_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("keep_id")), F.lit(False))
-    marked = hashed.join(shared.drop("pages"), ["sha1", "size"], "left").withColumn("revisit", other)
-    slim = marked.withColumn("payload", F.when(~F.col("revisit"), F.col("payload")))
+    marks = digests.drop("pages").join(shared.drop("pages"), ["sha1", "size"])
 
     @F.pandas_udf("int")
     def shard(ids: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(cuts, ids, side="right"), dtype=np.int32)
 
-    placed = slim.withColumn("shard", shard(F.coalesce("page_id", F.lit(-(2**63))))).repartitionById(len(cuts) + 1, F.col("shard"))
+    both = hashed.unionByName(marks, allowMissingColumns=True)
+    placed = both.withColumn("shard", shard(F.coalesce("page_id", F.lit(-(2**63))))).repartitionById(len(cuts) + 1, F.col("shard"))
     staging = posixpath.join(folder, f"_staging-{uuid.uuid4().hex}")
     _make(staging)
 
@@ -135,7 +143,12 @@ def write_warc(pages: DataFrame, folder: str, roll_bytes: int = 1 << 30, date: s
             out.close()
             return pa.RecordBatch.from_pylist([info], _STAGED)
 
+        marked, keep_id = None, None
         for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["keep_id"] is not None:  # the mark of the rows that follow with this id and payload
+                marked, keep_id = (row["page_id"], row["sha1"]), row["keep_id"]
+                continue
+            row["keep_id"] = keep_id if marked == (row["page_id"], row["sha1"]) else None
             if out is not None and (row["shard"] != shard or info["bytes"] >= roll_bytes):
                 yield close()
                 out = None
@@ -146,7 +159,7 @@ def write_warc(pages: DataFrame, folder: str, roll_bytes: int = 1 << 30, date: s
                 out = store.open_output_stream(f"{path}/{attempt}-{name}", compression=None)
                 info = {"staged": f"{attempt}-{name}", "file": name, "records": 0, "bytes": 0, "first_id": row["page_id"]}
             # Rows with one id and payload are neighbours: the first is the response of the others.
-            revisit = row["revisit"] or row["keep_id"] is not None and response == (row["page_id"], row["sha1"])
+            revisit = row["keep_id"] is not None and (row["page_id"] != row["keep_id"] or response == marked)
             if not revisit:
                 response = (row["page_id"], row["sha1"])
             data = _record(row, revisit, date)
@@ -155,7 +168,7 @@ def write_warc(pages: DataFrame, folder: str, roll_bytes: int = 1 << 30, date: s
         if out is not None:
             yield close()
 
-    order = ["shard", "page_id", "sha1", "url"]
+    order = ["shard", "page_id", "sha1", F.col("keep_id").isNull(), "url"]
     placed.sortWithinPartitions(*order).mapInArrow(write, from_arrow_schema(_STAGED)).write.parquet(f"{staging}/finished")
 
     def commit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,4 +248,5 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
                     yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
     manifest = read_manifest(spark, folder).select("file")
-    return manifest.repartition("file").mapInArrow(read, from_arrow_schema(RECORDS))
+    # A stated number of tasks stays as it is; file names are small and would else be merged into one.
+    return manifest.repartition(max(1, min(manifest.count(), READ_TASKS)), "file").mapInArrow(read, from_arrow_schema(RECORDS))

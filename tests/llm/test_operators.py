@@ -301,3 +301,80 @@ def test_packing(docs, rows):
         assert sum(p.length for p in pieces) <= 512
     assert len(sequences) <= -(-sum(r.length for r in got) // 512) + 2
     assert packing.pack(_empty(docs), path).count() == 0
+
+
+def test_callers_columns_come_back_unchanged(spark, docs):
+    names = ["row", "key", "nth", "digest", "who", "place", "rate", "cdf", "stem", "page", "salt", "of", "node", "_row", "_rate"]
+    wide = docs.where("doc_id < 3").drop("copy").withColumns({n: F.lit(f"own {n}") for n in names})
+    pages = wide.withColumn("url", F.lit("http://example.org/a/b"))
+    rules = spark.createDataFrame([("org", "/a", "block")], "host string, path string, verdict string")
+    mixed = mixing.mix_sources(wide, mixing.temperature_weights(wide, 1.0))
+    for out in (exact_copies.drop_copies(wide), similar.keep_one(wide), mixed, url_rules.judge_urls(pages, rules)):
+        assert set(wide.columns) <= set(out.columns)
+        for row in out.collect():
+            assert all(row[n] == f"own {n}" for n in names)
+
+
+def test_sources_are_drawn_alike_beyond_the_broadcast(docs, monkeypatch):
+    weights = mixing.temperature_weights(docs, 0.5)
+    few = sorted(mixing.mix_sources(docs, weights).collect(), key=str)
+    monkeypatch.setattr(mixing, "BROADCAST_SOURCES", 0)
+    assert sorted(mixing.mix_sources(docs, weights).collect(), key=str) == few
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    rng = random.Random(9)
+    texts = [(i, _text(i, 60) if i % 2 else "click here now " * 20 + _text(i, 5)) for i in range(120)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    scores = []
+    for turn in range(2):
+        labels = [(i, rng.randrange(2) if zlib.crc32(str(i).encode()) % 4 == 2 else i % 2) for i, _ in texts]
+        folder = tmp_path if turn == 0 else tmp_path / "other"
+        if turn:
+            spark.read.parquet(f"{tmp_path}/documents.parquet").write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+        scores.append(sorted(map(tuple, queries.document_quality(spark, str(folder)).collect())))
+    assert scores[0] == scores[1]
+
+
+def test_the_whole_pipeline_on_small_rows(spark, tmp_path):
+    import corpus_pipeline
+
+    good, junk = [_text(i, 80) for i in range(60)], ["click here now " * 20 + _text(i, 5) for i in range(60)]
+    near = _changed(good[0], 79)
+    texts = [*good, *junk, good[1], near, None, ""]
+    rows = [(i, t, ["en", None][i % 2], ["a", "b", None][i % 3], len(t or "")) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 60)) for i in range(120)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+        kept[name] = {r.doc_id for r in docs.collect()}
+    assert set(range(60)) <= kept["quality"] and not set(range(60, 120)) & kept["quality"]
+    assert len(kept["exact copies"] & {1, 120}) == 1 and len(kept["similar documents"] & {0, 121}) == 1
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == kept["source mix"]
+
+
+def test_a_passage_whose_parts_came_in_different_documents(spark):
+    words = _text(71, 60)
+    first, second = " ".join(words.split()[:30]), " ".join(words.split()[30:])
+    texts = [f"{_text(72, 40)} {first}", f"{second} {_text(73, 40)}", f"{_text(74, 20)} {words}", f"{words} {_text(75, 20)}"]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_id) for r in found} == {(3, 2)}
+    assert found[0].start <= 2 and found[0].stop >= 58
+
+
+def test_passages_are_where_a_search_of_all_pairs_finds_them(spark):
+    rng = random.Random(5)
+    pool = [_text(80 + i, 70) for i in range(6)]
+    texts = [" ".join([_text(100 + i, 30), *rng.sample(pool, rng.randrange(3)), _text(200 + i, 30)]) for i in range(40)]
+    split = [t.split() for t in texts]
+    grams = [{tuple(w[i : i + 50]) for i in range(len(w) - 49)} for w in split]
+    want = {i for i in range(40) if any(grams[i] & grams[j] for j in range(i))}
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == want
+    for r in found:
+        assert r.similarity >= 0.8 and r.stop - r.start >= 50 and r.first_id < r.doc_id
