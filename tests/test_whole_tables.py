@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickfeatures.config import RunConfig
 from clickfeatures.functions import parse_visit_time
-from clickfeatures.operators.ordered import PART, in_order
+from clickfeatures.operators.impute import fill_from_previous
 from clickfeatures.plans import job_queries, jobs
 from clickfeatures.schema import LOG_COLUMNS
 from clickfeatures.sources.csv import read_users_csv
@@ -57,10 +57,16 @@ def test_a_second_call_uses_the_kept_log(spark, sf001):
     assert set(job_queries.clean_logs_checkpoint(spark, sf001).inputFiles()) == first
 
 
-def test_one_busy_moment_spans_parts(spark):
-    df = spark.range(4000).select(F.lit("kiosk").alias("client"), F.lit(datetime(2018, 5, 20)).alias("ts"), "id")
-    sizes = [r["count"] for r in in_order(df, ["client", "ts", "id"]).groupBy(PART).count().collect()]
-    assert len(sizes) > 3 and max(sizes) < 2000
+def test_one_busy_client_is_filled_in_parts(spark):
+    """Each part's first row looks back at the part before it, also across an empty one."""
+    rows = [("kiosk", i, None if i % 3 else f"a{i}", 1) for i in range(400) if not 100 <= i < 150]
+    df = spark.createDataFrame(rows, "client string, ts int, a string, copies long")
+    parts = fill_from_previous(df, {"a": "filled"}, "client", ["ts"], "copies", F.floor(F.col("ts") / 7))
+    whole = fill_from_previous(df, {"a": "filled"}, "client", ["ts"], "copies")
+    before = dict(zip([r[1] for r in rows], [None, *[r[2] for r in rows]]))
+    want = {(r[1], r[2] or before[r[1]]) for r in rows}
+    for filled in (parts, whole):
+        assert {(r.ts, r.filled) for r in filled.collect()} == want
 
 
 def test_exports_with_other_headers_and_large_files(spark, tmp_path):
