@@ -90,6 +90,10 @@ class WordEncoder:
         codes = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return {w: np.array(code.ids, "<u4").tobytes() for w, code in zip(words, codes, strict=True)}
 
+    def forget(self) -> None:
+        """Let go of the words seen so far."""
+        self._words, self._parts = {}, {}
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         known, parts = self._words, self._parts
@@ -125,19 +129,22 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
-        for batch in batches:
-            for at in range(0, batch.num_rows, CHUNK):
-                part = batch.slice(at, CHUNK)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                rows = []
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
-                    ids = memoryview(ids + end)
-                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        data = ids[start : start + 4 * capacity]
-                        rows.append((doc_id, piece, start // 4, len(data) // 4, zlib.crc32(data)))
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        try:
+            for batch in batches:
+                for at in range(0, batch.num_rows, CHUNK):
+                    part = batch.slice(at, CHUNK)
+                    texts = [t or "" for t in part.column(1).to_pylist()]
+                    rows = []
+                    for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
+                        ids = memoryview(ids + end)
+                        for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+                            data = ids[start : start + 4 * capacity]
+                            rows.append((doc_id, piece, start // 4, len(data) // 4, zlib.crc32(data)))
+                    types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                    columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        finally:
+            encoder.forget()  # the worker goes on to other stages, which need the memory
 
     return docs.select("doc_id", "text").mapInArrow(cut, _PIECES)
 
