@@ -34,8 +34,10 @@ from clickfeatures.session import materialize
 GROUPS = 64
 #: A piece of at least this share of a sequence is large.
 LARGE = 1 / 8
-#: Pieces of one length are numbered in so many parts, as most may have one length.
+#: Pieces of one length are numbered in at least so many parts, as most may have one length.
 SALTS = 64
+#: Pieces that one part numbers on average, at most; with more pieces come more parts.
+PART_ROWS = 1_000_000
 #: Words and parts of words whose ids a Python worker remembers: the first ones
 #: that it meets, among which the frequent ones are.
 KNOWN_WORDS = 200_000
@@ -149,9 +151,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     return docs.select("doc_id", "text").mapInArrow(cut, _PIECES)
 
 
-def _numbered(df: DataFrame, size: str, order: list[str]) -> DataFrame:
-    """Number the rows of each ``size`` from 0 in ``rank``; at most capacity * SALTS rows are sent to tasks."""
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(SALTS)))
+def _numbered(df: DataFrame, size: str, order: list[str], counts: np.ndarray) -> DataFrame:
+    """Number the rows of each ``size`` from 0 in ``rank``; ``counts`` says how many each has.
+
+    Tasks are sent a row for each part: SALTS for each size, and one for each PART_ROWS rows.
+    """
+    parts = F.element_at(F.lit((SALTS + counts // PART_ROWS).tolist()), (F.col(size) + 1).cast("int"))
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*order), parts))
     before = Window.partitionBy(size).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     starts = salted.groupBy(size, "_salt").agg(F.count(F.lit(1)).alias("_n"))
     starts = starts.select(size, "_salt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_from"))
@@ -292,8 +298,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """
     order = ["doc_id", "piece", "ids_crc32"]
     pieces = materialize(token_pieces(docs, tokenizer, capacity), "token-pieces")
-    pieces = materialize(_numbered(pieces, "length", order), "numbered-pieces")
     counts = _counts(pieces, "length", capacity)
+    pieces = materialize(_numbered(pieces, "length", order, counts), "numbered-pieces")
     least = int(capacity * LARGE)
     whole = int(counts[capacity])
 
@@ -311,8 +317,9 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     full = pieces.where(F.col("length") == capacity).withColumn("sequence_id", F.col("rank"))
 
     room = (F.lit(capacity) - F.sum("length")).alias("room")
-    rooms = materialize(_numbered(put.groupBy("sequence_id").agg(room), "room", ["sequence_id"]), "rooms")
+    rooms = materialize(put.groupBy("sequence_id").agg(room), "rooms")
     free = _counts(rooms, "room", capacity)
+    rooms = _numbered(rooms, "room", ["sequence_id"], free)
     small = counts.copy()
     small[least:] = 0
     places, _ = plan_small(small, free, capacity)

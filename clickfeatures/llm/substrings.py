@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfeatures.llm.shingles import chunks, mix
@@ -155,20 +155,22 @@ def _slices(length: int):
 
 
 def _repeats(length: int):
-    """(text_key, start, stop) of strings that have started before, from slices sorted by anchor and content.
+    """(first_id, text_key, start, stop) of strings that have started before, from slices sorted by anchor and content.
 
     Rows without a slice are such spans already.
     """
 
-    def spans(keys: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(starts), pa.array(stops)], names=["text_key", "start", "stop"])
+    columns = ["first_id", "text_key", "start", "stop"]
+
+    def spans(*found: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=columns)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []  # the first of each slice, with whole anchors
         since, size, anchor, last = 0, 0, None, (None, None)
         for batch in batches:
             known = pc.is_null(batch.column("slice"))
-            yield batch.filter(known).select(["text_key", "start", "stop"])
+            yield batch.filter(known).select(columns)
             batch = batch.filter(pc.invert(known))
             if not batch.num_rows:
                 continue
@@ -177,7 +179,7 @@ def _repeats(length: int):
             same[1:] &= pc.equal(slices[1:], slices[:-1]).to_numpy(zero_copy_only=False)
             last = anchors[-1], slices[-1].as_py()
             if same.any():  # as a whole a repeat of the first such slice
-                yield batch.filter(pa.array(same)).select(["text_key", "start", "stop"])
+                yield batch.filter(pa.array(same)).select(columns)
             firsts = batch.filter(pa.array(~same))
             for row in zip(*(firsts.column(c).to_pylist() for c in ("anchor", "slice", "first_id", "text_key", "start")), strict=True):
                 if row[0] != anchor:
@@ -197,7 +199,7 @@ def _repeats(length: int):
     return search
 
 
-def _sorted_repeats(rows: list[tuple], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sorted_repeats(rows: list[tuple], length: int) -> tuple[np.ndarray, ...]:
     """Stretches of the slices in which every string has an equal one in an earlier place."""
     rows = sorted(rows, key=lambda r: r[2:])  # by document, then by start
     data = np.frombuffer(b"".join(r[1] for r in rows) + bytes(length + 2 * PERIOD + 8), np.uint8)
@@ -218,15 +220,15 @@ def _sorted_repeats(rows: list[tuple], length: int) -> tuple[np.ndarray, np.ndar
     again = repeated[starts]
     a = np.flatnonzero(again & ~np.r_[False, again[:-1] & (of[1:] == of[:-1])])
     b = np.flatnonzero(again & ~np.r_[again[1:] & (of[1:] == of[:-1]), False])
-    keys, begin = np.array([r[3] for r in rows], np.int64), np.array([r[4] for r in rows], np.int64)
-    return keys[of[a]], begin[of[a]] + within[a], begin[of[b]] + within[b] + length
+    ids, keys, begin = (np.array([r[c] for r in rows], np.int64) for c in (2, 3, 4))
+    return ids[of[a]], keys[of[a]], begin[of[a]] + within[a], begin[of[b]] + within[b] + length
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is left of each text without its spans, and how many bytes and runs went."""
     for batch in batches:
         out = []
-        for key, text, spans in zip(*(batch.column(c).to_pylist() for c in ("text_key", "text", "spans")), strict=True):
+        for first_id, key, text, spans in zip(*(batch.column(c).to_pylist() for c in ("first_id", "text_key", "text", "spans")), strict=True):
             data, kept, at, runs = text.encode(), [], 0, 0
             for span in sorted(spans, key=lambda s: (s["start"], s["stop"])):
                 if span["start"] > at or not runs:
@@ -234,11 +236,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     runs += 1
                 at = max(at, span["stop"])
             kept = b"".join(kept) + data[at:]
-            out.append({"text_key": key, "n_removed": len(data) - len(kept), "n_spans": runs, "kept": kept})
-        schema = pa.schema([("text_key", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
+            out.append({"first_id": first_id, "text_key": key, "n_removed": len(data) - len(kept), "n_spans": runs, "kept": kept})
+        schema = pa.schema([("first_id", pa.int64()), ("text_key", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
         yield pa.RecordBatch.from_pylist(out, schema)
 
 
+def _text_key(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, crowded: int = CROWDED) -> DataFrame:
     """What each document loses if strings of ``length`` bytes stay only where they start first.
 
@@ -252,15 +258,18 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowded: int = CROWDED) -
     compared apart from each other; the result is the same with any number.
     """
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select("doc_id", F.xxhash64(text, F.md5(text)).alias("text_key"), text.alias("text"))
+    # Of very many texts some share a 64-bit key.  Equal texts are told by two such
+    # keys; from then on a text goes by its first document together with one of them.
+    keyed = docs.select("doc_id", _text_key(text).alias("text_key"), F.xxhash64(F.lit(1), text).alias("more_key"), text.alias("text"))
     order = F.coalesce("doc_id", F.lit(-(2**63)))
+    own = ["first_id", "text_key"]
     texts = materialize(
         keyed.select(
-            "doc_id", "text_key", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("text_sha256"), order.alias("order_id")
+            "doc_id", "text_key", "more_key", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("text_sha256"), order.alias("order_id")
         ),
         "text-keys",
     )
-    firsts = texts.groupBy("text_key").agg(F.min("order_id").alias("first_id"))
+    firsts = texts.groupBy("text_key", "more_key").agg(F.min("order_id").alias("first_id"))
 
     anchors = keyed.where(F.octet_length("text") >= length).mapInArrow(_anchor_rows(length), "anchor long, text_key long, times int")
     of = Window.partitionBy("anchor")
@@ -272,21 +281,21 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowded: int = CROWDED) -
     )
 
     wanted = lists.join(firsts, "text_key")
-    found = keyed.withColumn("first_id", order).join(wanted, ["text_key", "first_id"]).dropDuplicates(["text_key", "first_id"])
+    found = keyed.withColumn("first_id", order).join(wanted, ["text_key", "more_key", "first_id"]).dropDuplicates(own)
     affected = materialize(found.select("text_key", "first_id", "anchors", "crowded", "text"), "texts-with-shared-anchors")
     sliced = affected.mapInArrow(_slices(length), _SLICES)
     repeats = (
         sliced.repartition("anchor")
         .sortWithinPartitions("anchor", "slice", "first_id", "text_key", "start")
-        .mapInArrow(_repeats(length), "text_key long, start long, stop long")
+        .mapInArrow(_repeats(length), "first_id long, text_key long, start long, stop long")
     )
-    spans = repeats.groupBy("text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    cut = affected.select("text_key", "text").join(spans, "text_key").mapInArrow(_cut, "text_key long, n_removed long, n_spans long, kept binary")
+    spans = repeats.groupBy(*own).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    cut = affected.select(*own, "text").join(spans, own).mapInArrow(_cut, "first_id long, text_key long, n_removed long, n_spans long, kept binary")
     # A later copy of a text goes as a whole if it holds any such string.
     later = (F.col("order_id") != F.col("first_id")) & (F.col("n_bytes") >= length)
     return (
-        texts.join(firsts, "text_key")
-        .join(cut, "text_key", "left")
+        texts.join(firsts, ["text_key", "more_key"])
+        .join(cut, own, "left")
         .select(
             "doc_id",
             "n_bytes",

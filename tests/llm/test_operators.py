@@ -303,6 +303,23 @@ def test_packing(docs, rows):
     assert packing.pack(_empty(docs), path).count() == 0
 
 
+def test_many_parts_number_the_pieces_of_a_length_without_gaps(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PART_ROWS", 2)
+    df = spark.range(900).select(F.col("id"), F.when(F.col("id") < 800, 7).otherwise(2).alias("size"))
+    counts = packing._counts(df, "size", 8)
+    got = packing._numbered(df, "size", ["id"], counts).collect()
+    assert sorted(r["rank"] for r in got if r["size"] == 7) == list(range(800))
+    assert sorted(r["rank"] for r in got if r["size"] == 2) == list(range(100))
+
+
+def test_texts_that_share_a_key_are_not_taken_for_copies(spark, monkeypatch):
+    a, b, c = (_text(300 + i, 60) for i in range(3))
+    monkeypatch.setattr(substrings, "_text_key", lambda text: F.when(text.isin(a, b), 1).otherwise(F.xxhash64(text)))
+    df = spark.createDataFrame([(1, a), (2, b), (3, c), (4, b)], "doc_id long, text string")
+    removed = {r.doc_id: r.n_removed for r in substrings.remove_repeats(df).collect()}
+    assert removed == {1: 0, 2: 0, 3: 0, 4: len(b)}
+
+
 def test_callers_columns_come_back_unchanged(spark, docs):
     names = ["row", "key", "nth", "digest", "who", "place", "rate", "cdf", "stem", "page", "salt", "of", "node", "_row", "_rate"]
     wide = docs.where("doc_id < 3").drop("copy").withColumns({n: F.lit(f"own {n}") for n in names})
