@@ -6,6 +6,11 @@ the whole log and is not applied.  Every query keeps its progress in its own
 checkpoint folder, so a restart resumes where it stopped.  By default a job
 processes what is available and stops; a trigger such as
 ``{"processingTime": "1 minute"}`` with ``wait=False`` keeps it running.
+
+Counting jobs append the counts of each micro-batch to a Parquet table, marked
+with the batch's id, and readers add them up.  A batch that is run again after a
+stop has the same rows and so appends the same counts; readers take them once.
+Batches are numbered by the checkpoint, so a table belongs to one checkpoint.
 """
 
 from __future__ import annotations
@@ -19,13 +24,14 @@ from clickfeatures.operators.features import (
     activity_features,
     product_features,
     tenure_days,
+    user_os_stats,
+    user_product_stats,
     with_defaults,
 )
 from clickfeatures.operators.normalize import filter_date_range
 from clickfeatures.schema import (
     ACTIVITY,
     ACTIVITY_FILLED,
-
     FEATURE_TABLE_COLUMNS,
     LOG_COLUMNS,
     OS,
@@ -36,7 +42,6 @@ from clickfeatures.schema import (
     VINTAGE,
     VISIT_TS,
 )
-from clickfeatures.streaming.batches import compact, read_batches, write_batch
 
 LOG_SCHEMA = ", ".join(f"{c} string" for c in LOG_COLUMNS)
 
@@ -93,10 +98,30 @@ def stream_clean_rows(
     return _start(writer, trigger, wait)
 
 
-def _stream_partials(rows: DataFrame, count, changes: str, checkpoint: str, trigger: dict | None, wait: bool):
-    """Store ``count(batch)`` of every micro-batch; nothing is kept between batches."""
-    writer = rows.writeStream.foreachBatch(lambda df, batch_id: write_batch(count(df), changes, batch_id))
-    return _start(writer.option("checkpointLocation", checkpoint), trigger, wait)
+def _stream_partials(rows: DataFrame, tables: dict, checkpoint: str, trigger: dict | None, wait: bool):
+    """Append ``count(batch)`` of every micro-batch to its table; nothing is kept between batches.
+
+    ``tables`` maps each table's path to its function ``count``.  Tables that
+    aren't there yet begin empty, so they can be read before the first batch.
+    """
+    for path, count in tables.items():
+        rows.sparkSession.createDataFrame([], count(rows).schema).write.mode("ignore").parquet(path)
+
+    def append(df: DataFrame, batch_id: int) -> None:
+        for path, count in tables.items():
+            count(df).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+
+    writer = rows.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger, wait)
+
+
+def _partials(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """The counts of all batches, each batch once.
+
+    One shuffle by ``keys`` serves both this and the sum over the batches.
+    """
+    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+    return rows.repartition(*keys).dropDuplicates([*keys, "batch_id"])
 
 
 def _added(partials: DataFrame, keys: list[str]) -> DataFrame:
@@ -122,7 +147,7 @@ def stream_activity_counts(
         )
 
     rows = normalized_in_range(stream, config).where(F.col(USER).isNotNull())
-    return _stream_partials(rows, count, changes, checkpoint, trigger, wait)
+    return _stream_partials(rows, {changes: count}, checkpoint, trigger, wait)
 
 
 ACTIVITY_SCHEMA = "UserID string, day date, pageloads bigint, clicks bigint, events bigint"
@@ -138,12 +163,7 @@ OS_PARTIALS_SCHEMA = (
 
 def activity_counts_view(spark: SparkSession, changes: str) -> DataFrame:
     """Current per-(user, day) counts over all batches."""
-    return _added(read_batches(spark, changes, ACTIVITY_SCHEMA), [USER, "day"])
-
-
-def compact_activity_counts(spark: SparkSession, changes: str) -> int | None:
-    """Merge the stored activity counts so readers skip the batches before."""
-    return compact(spark, changes, ACTIVITY_SCHEMA, lambda df: _added(df, [USER, "day"]))
+    return _added(_partials(spark, changes, ACTIVITY_SCHEMA, [USER, "day"]), [USER, "day"])
 
 
 def stream_daily_user_events(
@@ -157,17 +177,12 @@ def stream_daily_user_events(
     def count(df: DataFrame) -> DataFrame:
         return df.groupBy(utc_date(VISIT_TS).alias("day"), USER).agg(F.count(F.lit(1)).alias("events"))
 
-    return _stream_partials(normalized_in_range(stream, config), count, changes, checkpoint, trigger, wait)
-
-
-def compact_daily_user_events(spark: SparkSession, changes: str) -> int | None:
-    """Merge the stored per-(day, user) counts."""
-    return compact(spark, changes, DAILY_SCHEMA, lambda df: _added(df, ["day", USER]))
+    return _stream_partials(normalized_in_range(stream, config), {changes: count}, checkpoint, trigger, wait)
 
 
 def daily_unique_users_view(spark: SparkSession, changes: str) -> DataFrame:
     """Current distinct users and events per day over all batches."""
-    per_user = _added(read_batches(spark, changes, DAILY_SCHEMA), ["day", USER])
+    per_user = _added(_partials(spark, changes, DAILY_SCHEMA, ["day", USER]), ["day", USER])
     return per_user.groupBy("day").agg(F.count(USER).alias("users"), F.sum("events").cast("bigint").alias("events"))
 
 
@@ -185,15 +200,12 @@ def stream_feature_partials(
     The partials are sums, maxima and bit masks, so partials of different
     batches merge by aggregating them again; the feature view does that.
     """
-    from clickfeatures.operators.features import user_os_stats, user_product_stats
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        rows = df.withColumns({ACTIVITY_FILLED: F.col(ACTIVITY), PRODUCT_FILLED: F.col(PRODUCT)})
-        write_batch(user_product_stats(rows, config), product_changes, batch_id)
-        write_batch(user_os_stats(rows, config), os_changes, batch_id)
-
-    writer = normalized_in_range(stream, config).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger, wait)
+    rows = normalized_in_range(stream, config).withColumns({ACTIVITY_FILLED: F.col(ACTIVITY), PRODUCT_FILLED: F.col(PRODUCT)})
+    tables = {
+        product_changes: lambda df: user_product_stats(df, config),
+        os_changes: lambda df: user_os_stats(df, config),
+    }
+    return _stream_partials(rows, tables, checkpoint, trigger, wait)
 
 
 def _merge_product_partials(df: DataFrame) -> DataFrame:
@@ -214,20 +226,12 @@ def _merge_os_partials(df: DataFrame) -> DataFrame:
     )
 
 
-def compact_feature_partials(spark: SparkSession, product_changes: str, os_changes: str) -> None:
-    """Merge the stored per-batch feature partials into snapshots."""
-    compact(spark, product_changes, PRODUCT_PARTIALS_SCHEMA, _merge_product_partials)
-    compact(spark, os_changes, OS_PARTIALS_SCHEMA, _merge_os_partials)
-
-
 def streamed_features_view(
     spark: SparkSession, users: DataFrame, config: RunConfig, product_changes: str, os_changes: str
 ) -> DataFrame:
     """The eight features over every row streamed so far (no imputation)."""
-    up = _merge_product_partials(read_batches(spark, product_changes, PRODUCT_PARTIALS_SCHEMA))
-    uo = _merge_os_partials(read_batches(spark, os_changes, OS_PARTIALS_SCHEMA))
+    up = _merge_product_partials(_partials(spark, product_changes, PRODUCT_PARTIALS_SCHEMA, [USER, PRODUCT_FILLED]))
+    uo = _merge_os_partials(_partials(spark, os_changes, OS_PARTIALS_SCHEMA, [USER, OS]))
     per_user = activity_features(uo).join(product_features(up), USER, "left")
     listed = users.select(USER, tenure_days(F.col(SIGNUP), config).alias(VINTAGE))
     return with_defaults(listed.join(per_user, USER, "left"), config).select(*FEATURE_TABLE_COLUMNS)
-
-

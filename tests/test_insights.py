@@ -129,42 +129,38 @@ def test_stream_resumes_without_double_counting(spark, sf001):
     query = streaming.stream_activity_counts(streaming.log_stream(spark, stream_dir), config, changes, ckpt)
     assert query.recentProgress and not any(p.stateOperators for p in query.recentProgress)
     got = sorted(map(tuple, streaming.activity_counts_view(spark, changes).collect()))
-    streaming.compact_activity_counts(spark, changes)
-    assert got == sorted(map(tuple, streaming.activity_counts_view(spark, changes).collect()))
     streaming.stream_activity_counts(streaming.log_stream(spark, f"{sf001}/visitor_logs.parquet"), config,
                                      f"{run}/all", f"{run}/all-ckpt")
     expected = sorted(map(tuple, streaming.activity_counts_view(spark, f"{run}/all").collect()))
     assert got == expected
 
 
-def test_compaction_keeps_the_view(spark):
-    from clickfeatures.streaming.batches import compact, read_batches, write_batch
-
-    def added(df):
-        return df.groupBy("k").agg(F.sum("n").alias("n"))
-
-    root = os.path.join(tempfile.mkdtemp(prefix="changes-"), "log")
-    schema = "k string, n bigint"
-    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), root, 0)
-    write_batch(spark.createDataFrame([("a", 2)], schema), root, 1)
-    write_batch(spark.createDataFrame([("a", 2)], schema), root, 1)  # a replayed batch
-    before = sorted(map(tuple, added(read_batches(spark, root, schema)).collect()))
-    assert compact(spark, root, schema, added) == 1
-    write_batch(spark.createDataFrame([("b", 5)], schema), root, 2)
-    after = sorted(map(tuple, added(read_batches(spark, root, schema)).collect()))
-    assert before == [("a", 3), ("b", 1)]
-    assert after == [("a", 3), ("b", 6)]
-
-
-def test_streamed_features_survive_compaction(spark, sf001):
-    run = tempfile.mkdtemp(prefix="stream-features-")
-    users = spark.read.parquet(f"{sf001}/user_table.parquet")
-    config = RunConfig()
-    products, oses = f"{run}/products", f"{run}/os"
-    streaming.stream_feature_partials(
-        streaming.log_stream(spark, f"{sf001}/visitor_logs.parquet"), config, products, oses, f"{run}/ckpt"
-    )
-    before = sorted(map(tuple, streaming.streamed_features_view(spark, users, config, products, oses).collect()))
-    streaming.compact_feature_partials(spark, products, oses)
-    after = sorted(map(tuple, streaming.streamed_features_view(spark, users, config, products, oses).collect()))
-    assert before == after and len(before) == users.count()
+def test_a_batch_that_runs_again_counts_once(spark, sf001):
+    """A stop after a batch's rows were stored, but before its end was noted, repeats the batch."""
+    run = tempfile.mkdtemp(prefix="stream-again-")
+    users, config = spark.read.parquet(f"{sf001}/user_table.parquet"), RunConfig()
+    logs = streaming.log_stream(spark, f"{sf001}/visitor_logs.parquet")
+    counts, products, oses = f"{run}/counts", f"{run}/products", f"{run}/os"
+
+    def views():
+        counted = streaming.activity_counts_view(spark, counts).collect()
+        features = streaming.streamed_features_view(spark, users, config, products, oses).collect()
+        return sorted(map(tuple, counted)), sorted(map(tuple, features))
+
+    seen = []
+    for turn in ("first", "again"):
+        if seen:
+            for name in ("counts", "features"):
+                shutil.copytree(f"{run}/first-{name}", f"{run}/again-{name}", ignore=shutil.ignore_patterns("commits"))
+        streaming.stream_activity_counts(logs, config, counts, f"{run}/{turn}-counts")
+        streaming.stream_feature_partials(logs, config, products, oses, f"{run}/{turn}-features")
+        seen.append((views(), spark.read.parquet(counts).count()))
+    assert seen[1][0] == seen[0][0] and len(seen[0][0][1]) == users.count()
+    assert seen[1][1] == 2 * seen[0][1]  # it did run again
+
+
+def test_a_stream_without_files_has_no_counts(spark):
+    run = tempfile.mkdtemp(prefix="stream-none-")
+    os.makedirs(f"{run}/incoming")
+    streaming.stream_activity_counts(streaming.log_stream(spark, f"{run}/incoming"), RunConfig(), f"{run}/counts", f"{run}/checkpoint")
+    assert streaming.activity_counts_view(spark, f"{run}/counts").count() == 0
