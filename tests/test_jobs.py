@@ -108,6 +108,17 @@ def test_backfill_matches_single_runs(spark, sf001):
         assert sorted(tuple(r)[1:] for r in got if r.run_id == run_id) == sorted(map(tuple, single))
 
 
+def test_backfill_of_ranges_that_share_rows_or_never_end(spark, odd):
+    users, logs = (spark.read.parquet(f"{odd}/{name}.parquet") for name in ("user_table", "visitor_logs"))
+    ranges = [(1, "2018-05-07", "2018-05-28"), (11, "2018-05-10", "2018-05-28"), (2, "2018-05-01", "9999-12-31"), (3, "2018-05-09", "2018-05-09")]
+    feats, _ = jobs.backfill_features(users, logs, spark.createDataFrame(ranges, "run_id long, start_date string, end_date string"))
+    got = feats.collect()
+    for run_id, start, end in ranges:
+        config = RunConfig(start_date=start, end_date=end)
+        single = user_features(users, clean_logs(logs, config), config).collect()
+        assert sorted((tuple(r)[1:] for r in got if r.run_id == run_id), key=str) == sorted(map(tuple, single), key=str)
+
+
 def test_late_refresh_equals_union(spark, sf001):
     users = spark.read.parquet(f"{sf001}/user_table.parquet")
     logs = spark.read.parquet(f"{sf001}/visitor_logs.parquet").select(*LOG_COLUMNS)
