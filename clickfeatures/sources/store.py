@@ -50,6 +50,13 @@ def input_fingerprint(df: DataFrame) -> str:
     return h.hexdigest()[:24]
 
 
+def only_files(df: DataFrame) -> bool:
+    """Whether every row comes from files, none from memory or a database."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    texts = [leaves.apply(i).toString().strip() for i in range(leaves.size())]
+    return all(re.fullmatch(r"Relation.* (parquet|orc|csv|json|text)", text, re.DOTALL) for text in texts)
+
+
 def plan_text(df: DataFrame) -> str:
     """The analysed plan without the per-session expression ids.
 

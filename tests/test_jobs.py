@@ -16,7 +16,7 @@ from clickfeatures.plans.cleaning import clean_logs
 from clickfeatures.plans.features import user_features
 from clickfeatures.schema import LOG_COLUMNS, USER
 from clickfeatures.sources.csv import CSV_WRITE_OPTIONS, MissingColumnsError, read_csv_text, read_logs_csv, write_sorted_csv
-from clickfeatures.sources.store import stored_or_built
+from clickfeatures.sources.store import only_files, stored_or_built
 from tests.fixtures import EXPECTED_FEATURES, logs_df, users_df
 
 
@@ -90,6 +90,14 @@ def test_store_ignores_partial_copy(spark):
     assert not reused and len(calls) == 3
 
 
+def test_only_logs_from_files_have_an_identity(spark, sf001):
+    filed = spark.read.parquet(f"{sf001}/visitor_logs.parquet").select(*LOG_COLUMNS)
+    path = f"{_fresh('identity')}.csv"
+    filed.limit(5).write.option("header", True).csv(path)
+    assert only_files(filed) and only_files(spark.read.option("header", True).csv(path))
+    assert not only_files(filed.unionByName(logs_df(spark).select(*LOG_COLUMNS)))
+
+
 def test_backfill_matches_single_runs(spark, sf001):
     users = spark.read.parquet(f"{sf001}/user_table.parquet")
     logs = spark.read.parquet(f"{sf001}/visitor_logs.parquet")
