@@ -4,6 +4,8 @@ are needed."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from clickfeatures.config import RunConfig
@@ -25,6 +27,12 @@ def test_cleaning_plan(spark, sf001):
     assert "Window" in plan
 
 
+def test_rows_that_need_no_filling_are_not_shuffled_whole(spark, sf001):
+    plan = _plan(cleaning.clean_logs_weighted(read_visitor_logs(spark, sf001), RunConfig(), checkpoint=False))
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert dealt and not any("City" in keys or "Browser" in keys for keys in dealt)
+
+
 def test_feature_plan(spark, sf001):
     clean = cleaning.clean_logs_weighted(read_visitor_logs(spark, sf001), RunConfig(), checkpoint=False)
     plan = _plan(user_features(read_users(spark, sf001), clean))
