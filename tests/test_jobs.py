@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,6 +128,20 @@ def test_backfill_of_ranges_that_share_rows_or_never_end(spark, odd):
         assert sorted((tuple(r)[1:] for r in got if r.run_id == run_id), key=str) == sorted(map(tuple, single), key=str)
 
 
+def test_backfill_stores_the_log_once_for_all_ranges(spark):
+    """A log that three ranges share is stored once, not once a range."""
+    row = ("c", "2018-05-20 10:00:00", "p", "U1", "click", None, None, None, None)
+    logs = spark.createDataFrame([row, ("c", "2018-05-21 10:00:00", *row[2:])], ", ".join(f"{c} string" for c in LOG_COLUMNS))
+    users = spark.createDataFrame([("U1", "2018-01-01")], "UserID string, SignupDate string")
+    ranges = [(i, f"2018-05-0{i}", "2018-05-28") for i in (1, 2, 3)]
+    folder = urlparse(spark.sparkContext.getCheckpointDir()).path + "/work"
+    before = set(glob.glob(f"{folder}/in-range-log-*"))
+    feats, _ = jobs.backfill_features(users, logs, spark.createDataFrame(ranges, "run_id long, start_date string, end_date string"))
+    assert sorted((r.run_id, r.Clicks_last_7_days) for r in feats.collect()) == [(1, 1), (2, 1), (3, 1)]
+    stored = set(glob.glob(f"{folder}/in-range-log-*")) - before
+    assert sum(spark.read.parquet(path).count() for path in stored) == 2
+
+
 def test_late_refresh_equals_union(spark, sf001):
     users = spark.read.parquet(f"{sf001}/user_table.parquet")
     logs = spark.read.parquet(f"{sf001}/visitor_logs.parquet").select(*LOG_COLUMNS)
