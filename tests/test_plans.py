@@ -9,7 +9,7 @@ import re
 import pytest
 
 from clickfeatures.config import RunConfig
-from clickfeatures.plans import cleaning, feature_queries, report_queries
+from clickfeatures.plans import cleaning, feature_queries, quality_queries, report_queries
 from clickfeatures.plans.features import user_features
 from clickfeatures.sources.tables import read_users, read_visitor_logs
 
@@ -33,6 +33,17 @@ def test_rows_that_need_no_filling_are_not_shuffled_whole(spark, sf001):
     assert dealt and not any("City" in keys or "Browser" in keys for keys in dealt)
 
 
+def test_the_log_meets_a_large_delivery_by_digests(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(quality_queries.late_delivery_overlap(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in plan
+    assert not any("City" in line for line in plan.splitlines() if "SortMergeJoin" in line)
+
+
 def test_feature_plan(spark, sf001):
     clean = cleaning.clean_logs_weighted(read_visitor_logs(spark, sf001), RunConfig(), checkpoint=False)
     plan = _plan(user_features(read_users(spark, sf001), clean))
