@@ -72,13 +72,13 @@ def fill_time_by_user(spark: SparkSession, folder: str) -> DataFrame:
 
 def _activity_previous_weighted(spark: SparkSession, folder: str) -> DataFrame:
     df = materialize(cleaning.in_range_weighted(read_visitor_logs(spark, folder), DEFAULT), "in-range-log")
-    df = materialize(cleaning.fill_previous_values(df, DEFAULT, {ACTIVITY: ACTIVITY_FILLED}), "previous-filled-log")
+    df = cleaning.fill_previous_values(df, {ACTIVITY: ACTIVITY_FILLED})
     return df.withColumn(PRODUCT_FILLED, F.col(PRODUCT))
 
 
 def _product_previous_weighted(spark: SparkSession, folder: str) -> DataFrame:
     df = materialize(cleaning.in_range_weighted(read_visitor_logs(spark, folder), DEFAULT), "in-range-log")
-    df = materialize(cleaning.fill_previous_values(df, DEFAULT, {PRODUCT: PRODUCT_FILLED}), "previous-filled-log")
+    df = cleaning.fill_previous_values(df, {PRODUCT: PRODUCT_FILLED})
     return df.withColumn(ACTIVITY_FILLED, F.col(ACTIVITY))
 
 
