@@ -109,4 +109,4 @@ def clean_visitor_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The fully cleaned log of the default range, one row per kept row."""
     from clickfeatures.plans.feature_queries import cleaned_weighted
 
-    return _rows(cleaned_weighted(spark, folder, DEFAULT))
+    return _rows(cleaned_weighted(spark, folder, DEFAULT, CLEAN_COLUMNS))

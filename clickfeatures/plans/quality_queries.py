@@ -57,6 +57,6 @@ def validate_run_params(spark: SparkSession, folder: str) -> DataFrame:
 def imputation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of what each cleaning step did on the default range."""
     logs = read_visitor_logs(spark, folder).select(*LOG_COLUMNS)
-    time_filled = materialize(cleaning.impute_visit_time(logs, keep_scratch=True), "time-filled-log")
+    time_filled = cleaning.impute_visit_time(logs, keep_scratch=True, checkpoint=True)
     cleaned = cleaning.clean_time_filled(time_filled, DEFAULT, keep_scratch=True)
     return qa.imputation_counts(time_filled, cleaned, DEFAULT, COPIES)

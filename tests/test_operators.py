@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from clickfeatures.config import RunConfig
 from clickfeatures.operators.impute import fill_from_previous, fill_with_group_min, fill_with_group_mode
 from clickfeatures.operators.skew import collapse_copies, expand_weighted
+from clickfeatures.plans.cleaning import CLIENT_EVENT_ORDER, clean_logs, in_range_weighted, with_busy_clients
+from clickfeatures.session import materialize
+from clickfeatures.sources.tables import read_visitor_logs
+from tests.fixtures import logs_df
 
 T = dt.datetime
 
@@ -133,3 +139,27 @@ def test_top_per_group_orders_nulls_last_and_breaks_ties(spark):
     assert top == {"u": "a", "v": "z", "w": "x"}
     filled = fill_defaults(df.where("k = 'w'"), {"item": "none"}).collect()
     assert sorted(r.item for r in filled) == ["none", "x"]
+
+
+def test_cleaning_reads_its_source_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    logs = logs_df(spark)
+    source = logs.mapInArrow(counted, logs.schema)
+    assert clean_logs(source).count() > 0
+    assert read.value == logs.count()
+
+
+def test_busy_clients_are_filled_in_slices_as_others_are_whole(spark, odd):
+    log = materialize(in_range_weighted(read_visitor_logs(spark, odd), RunConfig()))
+    found = []
+    for busy_rows in (0, 5, 10**9):
+        marked, part = with_busy_clients(log, busy_rows)
+        filled = fill_from_previous(marked, {"Activity": "a", "ProductID": "p"}, "webClientID", CLIENT_EVENT_ORDER, "copies", part)
+        found.append(Counter(map(tuple, filled.select(*log.columns, "a", "p").collect())))
+    assert found[0] == found[1] == found[2] and found[0].total() == log.count()
