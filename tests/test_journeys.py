@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from clickfeatures.config import RunConfig
 from clickfeatures.operators import compare, journeys, together
 from clickfeatures.plans import journey_queries
-from clickfeatures.plans.feature_queries import cleaned_weighted, user_features
+from clickfeatures.plans.cleaning import clean_logs_weighted
+from clickfeatures.plans.feature_queries import REPORT_COLUMNS, cleaned_ranges, cleaned_weighted, user_features
 from clickfeatures.schema import CLICKS_7D, FEATURE_COLUMNS, USER
+from tests.fixtures import logs_df
 
 START = datetime(2018, 5, 20, tzinfo=timezone.utc)
 SCHEMA = "webClientID string, UserID string, visit_ts timestamp, activity_filled string, product_filled string, copies long"
@@ -110,3 +112,11 @@ def test_forecast_ranks_better_than_last_weeks_clicks(spark, sf01):
 
     print("chance", chance("click_score"), chance("n"))
     assert chance("click_score") >= chance("n")
+
+
+def test_ranges_built_together_equal_ranges_built_alone(spark, tmp_path):
+    logs_df(spark).write.parquet(f"{tmp_path}/visitor_logs.parquet")
+    ranges = [journey_queries.EARLIER, journey_queries.LATER]
+    alone = [clean_logs_weighted(logs_df(spark), c, columns=REPORT_COLUMNS) for c in ranges]
+    for one, other in zip(cleaned_ranges(spark, str(tmp_path), ranges), alone, strict=True):
+        assert one.count() == other.count() > 0 and one.exceptAll(other).count() == 0

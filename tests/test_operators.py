@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from clickfeatures.config import RunConfig
 from clickfeatures.operators.impute import fill_from_previous, fill_with_group_min, fill_with_group_mode
 from clickfeatures.operators.skew import collapse_copies, expand_weighted
 from clickfeatures.plans.cleaning import CLIENT_EVENT_ORDER, clean_logs, in_range_weighted, with_busy_clients
+from clickfeatures.schema import LOG_COLUMNS
 from clickfeatures.session import materialize
-from clickfeatures.sources.tables import read_visitor_logs
 from tests.fixtures import logs_df
 
 T = dt.datetime
@@ -155,11 +156,18 @@ def test_cleaning_reads_its_source_once(spark):
     assert read.value == logs.count()
 
 
-def test_busy_clients_are_filled_in_slices_as_others_are_whole(spark, odd):
-    log = materialize(in_range_weighted(read_visitor_logs(spark, odd), RunConfig()))
+def test_busy_clients_are_filled_in_slices_as_others_are_whole(spark):
+    rng = random.Random(5)
+    pick = lambda *values: rng.choice([None, *values])
+    rows = [
+        (rng.choice(["c1", "c1", "c1", "c2", None]), f"2018-05-1{rng.randrange(3)} 10:{rng.randrange(60):02}:00",
+         pick("p1", "p2"), pick("u1", "u2"), pick("click", "pageload"), pick("b"), pick("x", "y"), None, None)
+        for _ in range(400)
+    ]
+    log = materialize(in_range_weighted(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in LOG_COLUMNS)), RunConfig()))
     found = []
-    for busy_rows in (0, 5, 10**9):
+    for busy_rows in (0, 150, 10**9):
         marked, part = with_busy_clients(log, busy_rows)
         filled = fill_from_previous(marked, {"Activity": "a", "ProductID": "p"}, "webClientID", CLIENT_EVENT_ORDER, "copies", part)
         found.append(Counter(map(tuple, filled.select(*log.columns, "a", "p").collect())))
-    assert found[0] == found[1] == found[2] and found[0].total() == log.count()
+    assert found[0] == found[1] == found[2] and found[0].total() == 400
